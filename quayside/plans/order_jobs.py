@@ -151,6 +151,13 @@ def staged_items(raw: DataFrame) -> DataFrame:
             .select("order_number", "date", "sku", "quantity", F.col("updated_at").alias("uploaded_at")))
 
 
+def processed_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Processed order history: every product line with its price, store and upload time."""
+    lines = orders.item_lines(raw, keep=keep)
+    return lines.select(*keep, "order_number", "date", "sku", "quantity", "unit_price", "store",
+                        F.col("updated_at").alias("uploaded_at"))
+
+
 def rebuilt_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged_items(_raw(spark, tables_dir))
 

@@ -32,10 +32,14 @@ def build_session(app: str = "quayside", master: str | None = None, **conf: str)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster configuration."""
+    """The shared checkpoint folder named by the cluster configuration.
+
+    Without ``spark.checkpoint.dir`` the session's warehouse folder is used, which a
+    cluster also places on shared storage.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints"
     return root.rstrip("/")
 
 
