@@ -16,7 +16,9 @@ The rules follow the load contract of the feeds:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Plain numeric text: optional sign, digits with an optional fraction, optional exponent.
@@ -34,75 +36,83 @@ _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def value_type(v: Column) -> Column:
-    """Type name of a variant value ('STRING', 'BIGINT', 'DECIMAL(6,2)', 'NULL', 'OBJECT<...>', ...)."""
+    """Type name of a variant value ('STRING', 'BIGINT', 'DECIMAL(6,2)', 'VOID' for JSON null, 'OBJECT<...>', ...)."""
     return F.schema_of_variant(v)
 
 
-def is_present(v: Column) -> Column:
+def _t(v: Column, t: Column | None) -> Column:
+    return value_type(v) if t is None else t
+
+
+# Every rule takes the variant value ``v`` and, optionally, its type name ``t``. Passing a
+# type column computed once per value (see ``read_columns``) keeps each value from being
+# looked up and typed again by every rule that reads it.
+
+
+def is_present(v: Column, t: Column | None = None) -> Column:
     """True when the value exists and is not JSON null."""
-    return v.isNotNull() & ~F.is_variant_null(v)
+    return v.isNotNull() & F.coalesce(_t(v, t) != F.lit("VOID"), F.lit(False))
 
 
-def is_text(v: Column) -> Column:
-    return is_present(v) & (value_type(v) == F.lit("STRING"))
+def is_text(v: Column, t: Column | None = None) -> Column:
+    return v.isNotNull() & F.coalesce(_t(v, t) == F.lit("STRING"), F.lit(False))
 
 
-def is_number(v: Column) -> Column:
-    return is_present(v) & value_type(v).rlike(_NUMBER_TYPES)
+def is_number(v: Column, t: Column | None = None) -> Column:
+    return v.isNotNull() & F.coalesce(_t(v, t).rlike(_NUMBER_TYPES), F.lit(False))
 
 
-def is_integer_number(v: Column) -> Column:
-    return is_present(v) & value_type(v).rlike(_INTEGER_TYPES)
+def is_integer_number(v: Column, t: Column | None = None) -> Column:
+    return v.isNotNull() & F.coalesce(_t(v, t).rlike(_INTEGER_TYPES), F.lit(False))
 
 
-def json_text(v: Column) -> Column:
+def json_text(v: Column, t: Column | None = None) -> Column:
     """The value as JSON text (strings quoted); NULL when missing or JSON null."""
-    return F.when(is_present(v), F.to_json(v))
+    return F.when(is_present(v, t), F.to_json(v))
 
 
-def string_value(v: Column) -> Column:
+def string_value(v: Column, t: Column | None = None) -> Column:
     """The string's text when the value is a JSON string, else NULL."""
-    return F.when(is_text(v), F.variant_get(v, "$", "string"))
+    return F.when(is_text(v, t), F.variant_get(v, "$", "string"))
 
 
-def as_text(v: Column) -> Column:
+def as_text(v: Column, t: Column | None = None) -> Column:
     """Text of a JSON string; JSON text of any other present value (a number's decimal text)."""
-    return F.when(is_text(v), F.variant_get(v, "$", "string")).when(is_present(v), F.to_json(v))
+    return F.when(is_text(v, t), F.variant_get(v, "$", "string")).when(is_present(v, t), F.to_json(v))
 
 
-def as_key_text(v: Column) -> Column:
+def as_key_text(v: Column, t: Column | None = None) -> Column:
     """Identifier text: a JSON string as sent, or the decimal text of a JSON number."""
-    return (F.when(is_text(v), F.variant_get(v, "$", "string"))
-            .when(is_number(v), F.variant_get(v, "$", "string")))
+    return F.when(is_text(v, t) | is_number(v, t), F.variant_get(v, "$", "string"))
 
 
-def as_double(v: Column) -> Column:
+def as_double(v: Column, t: Column | None = None) -> Column:
     """A JSON number, or plain numeric text, as a double; anything else is NULL."""
-    s = string_value(v)
-    return (F.when(is_number(v), F.variant_get(v, "$", "double"))
+    s = string_value(v, t)
+    return (F.when(is_number(v, t), F.variant_get(v, "$", "double"))
             .when(s.rlike(NUMERIC_TEXT), s.cast("double")))
 
 
-def as_exact_decimal(v: Column, precision: int = 38, scale: int = 6) -> Column:
+def as_exact_decimal(v: Column, t: Column | None = None, precision: int = 38, scale: int = 6) -> Column:
     """Like ``as_double`` but kept exact, for money sums."""
-    t = f"decimal({precision},{scale})"
-    s = string_value(v)
-    return (F.when(is_number(v), F.try_variant_get(v, "$", t))
-            .when(s.rlike(NUMERIC_TEXT), s.try_cast(t)))
+    dec = f"decimal({precision},{scale})"
+    s = string_value(v, t)
+    return (F.when(is_number(v, t), F.try_variant_get(v, "$", dec))
+            .when(s.rlike(NUMERIC_TEXT), s.try_cast(dec)))
 
 
-def as_rounded_integer(v: Column) -> Column:
+def as_rounded_integer(v: Column, t: Column | None = None) -> Column:
     """A number or numeric text rounded half away from zero to a BIGINT ('2021.5' gives 2022)."""
-    s = string_value(v)
-    exact = (F.when(is_number(v), F.try_variant_get(v, "$", "decimal(38,9)"))
+    s = string_value(v, t)
+    exact = (F.when(is_number(v, t), F.try_variant_get(v, "$", "decimal(38,9)"))
              .when(s.rlike(NUMERIC_TEXT), s.try_cast("decimal(38,9)")))
     return F.round(exact, 0).try_cast("bigint")
 
 
-def as_integer(v: Column) -> Column:
+def as_integer(v: Column, t: Column | None = None) -> Column:
     """A JSON integer or integer text as a BIGINT; fractions, other text and JSON null give NULL."""
-    s = string_value(v)
-    return (F.when(is_integer_number(v), F.variant_get(v, "$", "bigint"))
+    s = string_value(v, t)
+    return (F.when(is_integer_number(v, t), F.variant_get(v, "$", "bigint"))
             .when(s.rlike(INTEGER_TEXT), s.try_cast("bigint")))
 
 
@@ -110,9 +120,9 @@ def text_as_iso_date(s: Column) -> Column:
     return F.when(s.rlike(ISO_DATE_TEXT), F.try_to_date(s, "yyyy-MM-dd"))
 
 
-def as_iso_date(v: Column) -> Column:
+def as_iso_date(v: Column, t: Column | None = None) -> Column:
     """A JSON string in ISO form YYYY-MM-DD as a DATE, else NULL ('08/04/2021' gives NULL)."""
-    return text_as_iso_date(string_value(v))
+    return text_as_iso_date(string_value(v, t))
 
 
 def text_as_utc_timestamp(s: Column) -> Column:
@@ -128,5 +138,35 @@ def text_as_utc_timestamp(s: Column) -> Column:
             .when(s.rlike(OFFSET_TIMESTAMP_TEXT), offset))
 
 
-def as_utc_timestamp(v: Column) -> Column:
-    return text_as_utc_timestamp(string_value(v))
+def as_utc_timestamp(v: Column, t: Column | None = None) -> Column:
+    return text_as_utc_timestamp(string_value(v, t))
+
+
+Rule = Callable[[Column, Column], Column]
+
+
+def read_columns(df: DataFrame, keep: Sequence[str], sources: dict[str, Column],
+                 outputs: Sequence[tuple[str, str, Rule]]) -> DataFrame:
+    """Look values up once, type them once, then apply reading rules.
+
+    ``sources`` maps a name to the variant expression that finds the value (usually a
+    key lookup); ``outputs`` lists ``(output column, source name, rule)``. The three
+    projections stay separate in the plan because each looked-up value is read by
+    several expressions, so no lookup or typing is evaluated twice.
+    """
+    looked_up = df.select(*keep, *[c.alias(f"__v_{n}") for n, c in sources.items()])
+    typed = looked_up.select(*keep, *[F.col(f"__v_{n}") for n in sources],
+                             *[value_type(F.col(f"__v_{n}")).alias(f"__t_{n}") for n in sources])
+    return typed.select(*keep, *[rule(F.col(f"__v_{n}"), F.col(f"__t_{n}")).alias(out) for out, n, rule in outputs])
+
+
+def apply_rules(df: DataFrame, keep: Sequence[str], names: Sequence[str],
+                outputs: Sequence[tuple[str, str, Rule]]) -> DataFrame:
+    """Like ``read_columns`` for variant columns already in ``df``: type them once, then read."""
+    typed = df.select(*keep, *[F.col(n) for n in names], *[value_type(F.col(n)).alias(f"__t_{n}") for n in names])
+    return typed.select(*keep, *[rule(F.col(n), F.col(f"__t_{n}")).alias(out) for out, n, rule in outputs])
+
+
+def keep_variant(v: Column, t: Column) -> Column:
+    """The looked-up value itself, unchanged."""
+    return v

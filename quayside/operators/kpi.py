@@ -61,9 +61,10 @@ def payload_elements(envelopes: DataFrame, keep: tuple[str, ...] = ("file_name",
                      ) -> DataFrame:
     """Inner flatten of ``payload``: one row per element with its 0-based ``pos``.
 
-    Envelope values ``ts_sent`` and ``store`` are carried as ``uploaded_at_v``/``store_v``.
+    A document that is not a JSON object has no ``payload`` key and yields nothing, so no
+    filter is needed before the flatten. Envelope values ``ts_sent`` and ``store`` are carried as ``uploaded_at_v``/``store_v``.
     """
-    objs = envelopes.where("is_object").select(
+    objs = envelopes.select(
         *keep, "doc",
         field(F.col("doc"), "ts_sent").alias("uploaded_at_v"),
         field(F.col("doc"), "store").alias("store_v"))
@@ -86,22 +87,24 @@ def normalize(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def as_json_text(processed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Processed history as JSON text: strings quoted, numbers by value, NULL for missing or JSON null."""
-    return processed.select(*keep, *[V.json_text(F.col(c)).alias(c) for c in PROCESSED_COLUMNS])
+    return V.apply_rules(processed, keep, PROCESSED_COLUMNS, [(c, c, V.json_text) for c in PROCESSED_COLUMNS])
+
+
+# The casting step: rule per staging column; the remaining fields stay JSON text.
+CASTS = {
+    "store": V.as_text,
+    "uploaded_at": V.as_utc_timestamp,
+    "date": V.as_iso_date,
+    "year": V.as_rounded_integer,
+    "gross_revenue": V.as_double,
+    "markup": V.as_double,
+}
 
 
 def typed(processed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The casting step: all 15 staging columns, nothing rejected."""
-    c = F.col
-    cast = {
-        "store": V.as_text(c("store")),
-        "uploaded_at": V.as_utc_timestamp(c("uploaded_at")),
-        "date": V.as_iso_date(c("date")),
-        "year": V.as_rounded_integer(c("year")),
-        "gross_revenue": V.as_double(c("gross_revenue")),
-        "markup": V.as_double(c("markup")),
-    }
-    cols = [cast[n].alias(n) if n in cast else V.json_text(c(n)).alias(n) for n in STAGING_COLUMNS]
-    return processed.select(*keep, *cols)
+    outputs = [(n, n, CASTS.get(n, V.json_text)) for n in STAGING_COLUMNS]
+    return V.apply_rules(processed, keep, PROCESSED_COLUMNS, outputs)
 
 
 def staging_rows(processed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -99,8 +99,8 @@ def late_uploads(typed: DataFrame, days: int = 35) -> DataFrame:
 
 def day_of_week_mismatch(processed: DataFrame) -> DataFrame:
     """Rows whose sent weekday string differs, exactly, from the calendar weekday of their date."""
-    rows = processed.select(V.as_text(F.col("store")).alias("store"), V.as_iso_date(F.col("date")).alias("date"),
-                            V.string_value(F.col("day_of_week")).alias("sent"))
+    rows = V.apply_rules(processed, (), ["store", "date", "day_of_week"], [
+        ("store", "store", V.as_text), ("date", "date", V.as_iso_date), ("sent", "day_of_week", V.string_value)])
     rows = rows.where(F.col("date").isNotNull() & F.col("sent").isNotNull())
     expected = english_weekday(F.col("date"))
     return rows.where(F.col("sent") != expected).select(
@@ -109,10 +109,10 @@ def day_of_week_mismatch(processed: DataFrame) -> DataFrame:
 
 def aov_consistency(processed: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Rows where average order value is not gross revenue over shipped orders."""
-    rows = processed.select(V.as_text(F.col("store")).alias("store"), V.as_iso_date(F.col("date")).alias("date"),
-                            V.as_double(F.col("gross_revenue")).alias("gross_revenue"),
-                            V.as_double(F.col("shipped_orders")).alias("shipped_orders"),
-                            V.as_double(F.col("aov")).alias("aov"))
+    rows = V.apply_rules(processed, (), ["store", "date", "gross_revenue", "shipped_orders", "aov"], [
+        ("store", "store", V.as_text), ("date", "date", V.as_iso_date),
+        ("gross_revenue", "gross_revenue", V.as_double), ("shipped_orders", "shipped_orders", V.as_double),
+        ("aov", "aov", V.as_double)])
     bad = (F.col("gross_revenue").isNotNull() & F.col("aov").isNotNull() & F.col("shipped_orders").isNotNull()
            & (F.col("shipped_orders") > 0)
            & (F.abs(F.col("aov") - F.col("gross_revenue") / F.col("shipped_orders")) > tolerance))
@@ -142,16 +142,18 @@ def revenue_anomalies(latest: DataFrame, threshold: float = 5.0) -> DataFrame:
 def normalized_suite(processed: DataFrame) -> DataFrame:
     """Extract-stage rules on processed rows (values as sent)."""
     c = F.col
-    rows = processed.select(
-        "store", "uploaded_at", "date", "gross_revenue", "year",
-        V.json_text(c("store")).alias("__store"), V.json_text(c("date")).alias("__date"),
-        V.json_text(c("uploaded_at")).alias("__ts"))
+    rows = V.apply_rules(processed, (), ["store", "uploaded_at", "date", "gross_revenue", "year"], [
+        ("date_present", "date", V.is_present), ("store_present", "store", V.is_present),
+        ("uploaded_at_present", "uploaded_at", V.is_present),
+        ("revenue_present", "gross_revenue", V.is_present), ("revenue", "gross_revenue", V.as_double),
+        ("year_present", "year", V.is_present), ("year", "year", V.as_rounded_integer),
+        ("__store", "store", V.json_text), ("__date", "date", V.json_text), ("__ts", "uploaded_at", V.json_text)])
     rules = [
-        X.RowRule("date_not_null", V.is_present(c("date"))),
-        X.RowRule("store_not_null", V.is_present(c("store"))),
-        X.RowRule("uploaded_at_not_null", V.is_present(c("uploaded_at"))),
-        X.RowRule("revenue_castable", ~V.is_present(c("gross_revenue")) | V.as_double(c("gross_revenue")).isNotNull()),
-        X.RowRule("year_castable", ~V.is_present(c("year")) | V.as_rounded_integer(c("year")).isNotNull()),
+        X.RowRule("date_not_null", c("date_present")),
+        X.RowRule("store_not_null", c("store_present")),
+        X.RowRule("uploaded_at_not_null", c("uploaded_at_present")),
+        X.RowRule("revenue_castable", ~c("revenue_present") | c("revenue").isNotNull()),
+        X.RowRule("year_castable", ~c("year_present") | c("year").isNotNull()),
         X.UniqueRule("key_unique", ("__store", "__date", "__ts")),
     ]
     return X.run_suite(rows, rules)
@@ -193,19 +195,15 @@ def rejected_documents(envelopes: DataFrame) -> DataFrame:
 def cast_failures(processed: DataFrame) -> DataFrame:
     """Per cast column: values present in the upload and those the cast turns into NULL."""
     c = F.col
-    casts = [
-        ("uploaded_at", V.as_utc_timestamp(c("uploaded_at"))),
-        ("date", V.as_iso_date(c("date"))),
-        ("year", V.as_rounded_integer(c("year"))),
-        ("gross_revenue", V.as_double(c("gross_revenue"))),
-        ("markup", V.as_double(c("markup"))),
-    ]
+    casts = [("uploaded_at", V.as_utc_timestamp), ("date", V.as_iso_date), ("year", V.as_rounded_integer),
+             ("gross_revenue", V.as_double), ("markup", V.as_double)]
+    rows = V.apply_rules(processed, (), [n for n, _ in casts],
+                         [o for n, rule in casts for o in ((f"p_{n}", n, V.is_present), (f"c_{n}", n, rule))])
     aggs = []
-    for name, typed in casts:
-        present = V.is_present(c(name))
-        aggs.append(F.count_if(present).alias(f"p_{name}"))
-        aggs.append(F.count_if(present & typed.isNull()).alias(f"f_{name}"))
-    counts = processed.agg(*aggs)
+    for name, _ in casts:
+        aggs.append(F.count_if(c(f"p_{name}")).alias(f"p_{name}"))
+        aggs.append(F.count_if(c(f"p_{name}") & c(f"c_{name}").isNull()).alias(f"f_{name}"))
+    counts = rows.agg(*aggs)
     entries = [F.struct(F.lit(n).alias("column_name"), F.col(f"p_{n}").alias("present"),
                         F.col(f"f_{n}").alias("failed")) for n, _ in casts]
     return counts.select(F.inline(F.array(*entries)))
@@ -228,12 +226,16 @@ def schema_drift(elements: DataFrame) -> DataFrame:
 
 def null_profile(elements: DataFrame) -> DataFrame:
     """Per sheet field: elements missing it, holding JSON null, holding a value, holding text."""
+    looked_up = elements.select(*[field(F.col("element"), k).alias(f"k{i}") for i, k in enumerate(kpi.SHEET_KEYS)])
+    names = [f"k{i}" for i in range(len(kpi.SHEET_KEYS))]
+    flags = V.apply_rules(looked_up, (), names, [o for n in names for o in (
+        (f"m_{n}", n, lambda v, t: v.isNull()), (f"p_{n}", n, V.is_present), (f"t_{n}", n, V.is_text))])
     aggs = []
-    for i, key in enumerate(kpi.SHEET_KEYS):
-        v = field(F.col("element"), key)
-        aggs += [F.count_if(v.isNull()).alias(f"m{i}"), F.count_if(v.isNotNull() & F.is_variant_null(v)).alias(f"n{i}"),
-                 F.count_if(V.is_present(v)).alias(f"p{i}"), F.count_if(V.is_text(v)).alias(f"t{i}")]
-    counts = elements.agg(*aggs)
+    for i, n in enumerate(names):
+        aggs += [F.count_if(F.col(f"m_{n}")).alias(f"m{i}"),
+                 F.count_if(~F.col(f"m_{n}") & ~F.col(f"p_{n}")).alias(f"n{i}"),
+                 F.count_if(F.col(f"p_{n}")).alias(f"p{i}"), F.count_if(F.col(f"t_{n}")).alias(f"t{i}")]
+    counts = flags.agg(*aggs)
     entries = [F.struct(F.lit(k).alias("key_name"), F.col(f"m{i}").alias("missing"), F.col(f"n{i}").alias("json_null"),
                         F.col(f"p{i}").alias("present"), F.col(f"t{i}").alias("text_values"))
                for i, k in enumerate(kpi.SHEET_KEYS)]

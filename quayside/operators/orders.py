@@ -27,77 +27,100 @@ def parse_orders(raw: DataFrame) -> DataFrame:
             .withColumn("is_object", is_json_object(F.col("doc"))))
 
 
-def header_fields(doc: Column) -> list[Column]:
-    """Top-level order fields, typed; NULL everywhere for a document that is not an object."""
-    return [
-        V.as_key_text(field(doc, "order_number")).alias("order_number"),
-        V.as_iso_date(field(doc, "date")).alias("order_date"),
-        V.as_text(field(doc, "store")).alias("store"),
-        V.as_text(field(doc, "channel")).alias("channel"),
-        V.as_text(field(doc, "customer_id")).alias("customer_id"),
-        V.as_text(field(doc, "status")).alias("status"),
-        V.as_utc_timestamp(field(doc, "updated_at")).alias("updated_at"),
-        V.as_text(field(doc, "gift_message")).alias("gift_message"),
-    ]
-
-
-def line_struct(e: Column) -> Column:
-    """One product line: sku text as sent, integer quantity, numeric unit price."""
-    return F.struct(V.as_key_text(field(e, "sku")).alias("sku"),
-                    V.as_integer(field(e, "quantity")).alias("quantity"),
-                    V.as_double(field(e, "unit_price")).alias("unit_price"))
+# Header keys and the rule that reads each one.
+HEADER_RULES = [
+    ("order_number", "order_number", V.as_key_text),
+    ("order_date", "date", V.as_iso_date),
+    ("store", "store", V.as_text),
+    ("channel", "channel", V.as_text),
+    ("customer_id", "customer_id", V.as_text),
+    ("status", "status", V.as_text),
+    ("updated_at", "updated_at", V.as_utc_timestamp),
+    ("gift_message", "gift_message", V.as_text),
+]
+
+
+def read_header(parsed: DataFrame, keep: tuple[str, ...], columns: list[str] | None = None,
+                extra: dict[str, Column] | None = None) -> DataFrame:
+    """Typed header fields of parsed documents; a document that is not an object reads as NULLs.
+
+    ``extra`` adds further expressions over ``doc`` (kept as they are) to the lookup step.
+    """
+    rules = [r for r in HEADER_RULES if columns is None or r[0] in columns]
+    doc = F.col("doc")
+    sources = {key: field(doc, key) for _, key, _ in rules}
+    extra = extra or {}
+    looked_up = parsed.select(*keep, *[c.alias(n) for n, c in extra.items()],
+                              *[c.alias(f"__v_{n}") for n, c in sources.items()])
+    return V.apply_rules(looked_up, (*keep, *extra), [f"__v_{k}" for k in sources],
+                         [(out, f"__v_{key}", rule) for out, key, rule in rules])
 
 
 def typed_lines(doc: Column) -> Column:
-    """The ``products`` array as typed line structs; NULL when missing, JSON null or not an array."""
-    return F.transform(array_field(doc, "products"), line_struct)
+    """The ``products`` array as typed line structs; NULL when missing, JSON null or not an array.
+
+    Three nested transforms look each key up once, type it once, then read it.
+    """
+    looked = F.transform(array_field(doc, "products"), lambda e: F.struct(
+        field(e, "sku").alias("s"), field(e, "quantity").alias("q"), field(e, "unit_price").alias("p")))
+    typed = F.transform(looked, lambda x: F.struct(
+        x["s"].alias("s"), V.value_type(x["s"]).alias("st"), x["q"].alias("q"), V.value_type(x["q"]).alias("qt"),
+        x["p"].alias("p"), V.value_type(x["p"]).alias("pt")))
+    return F.transform(typed, lambda x: F.struct(
+        V.as_key_text(x["s"], x["st"]).alias("sku"), V.as_integer(x["q"], x["qt"]).alias("quantity"),
+        V.as_double(x["p"], x["pt"]).alias("unit_price")))
 
 
 def headers(raw: DataFrame, keep: tuple[str, ...] = ("landed_at",)) -> DataFrame:
     """One row per raw document with its typed header fields (all NULL for an invalid one)."""
-    parsed = parse_orders(raw)
-    return parsed.select(*keep, *header_fields(F.col("doc")))
+    return read_header(parse_orders(raw), keep)
 
 
 def item_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per product line of every valid document, every delivery and version kept."""
-    parsed = parse_orders(raw).where("is_object")
+    """One row per product line of every valid document, every delivery and version kept.
+
+    Documents that are not objects have no ``products`` and yield no lines.
+    """
     doc = F.col("doc")
-    base = parsed.select(
-        *keep,
-        V.as_key_text(field(doc, "order_number")).alias("order_number"),
-        V.as_iso_date(field(doc, "date")).alias("date"),
-        V.as_utc_timestamp(field(doc, "updated_at")).alias("updated_at"),
-        V.as_text(field(doc, "store")).alias("store"),
+    header_keys = {"order_number": "order_number", "date": "date", "updated_at": "updated_at", "store": "store"}
+    exploded = parse_orders(raw).select(
+        *keep, *[field(doc, k).alias(f"__v_{n}") for n, k in header_keys.items()],
         F.explode(array_field(doc, "products")).alias("e"))
     e = F.col("e")
-    return base.select(
-        *keep, "order_number", "date",
-        V.as_key_text(field(e, "sku")).alias("sku"),
-        V.as_integer(field(e, "quantity")).alias("quantity"),
-        V.as_double(field(e, "unit_price")).alias("unit_price"),
-        "updated_at", "store")
+    looked_up = exploded.select(*keep, *[f"__v_{n}" for n in header_keys],
+                                field(e, "sku").alias("__v_sku"), field(e, "quantity").alias("__v_quantity"),
+                                field(e, "unit_price").alias("__v_unit_price"))
+    names = [f"__v_{n}" for n in (*header_keys, "sku", "quantity", "unit_price")]
+    return V.apply_rules(looked_up, keep, names, [
+        ("order_number", "__v_order_number", V.as_key_text),
+        ("date", "__v_date", V.as_iso_date),
+        ("sku", "__v_sku", V.as_key_text),
+        ("quantity", "__v_quantity", V.as_integer),
+        ("unit_price", "__v_unit_price", V.as_double),
+        ("updated_at", "__v_updated_at", V.as_utc_timestamp),
+        ("store", "__v_store", V.as_text),
+    ])
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:
     """The current version of every order: greatest ``updated_at``, then later ``landed_at``,
     then the greatest ``src``; invalid documents and documents without an order number are
     left out. Returns header columns plus typed ``lines`` of the winning document.
+
+    Documents without an order number form one group that is dropped after the aggregate
+    (through a count that is zero only there), so nothing re-parses the documents to filter
+    them before the shuffle.
     """
-    parsed = parse_orders(raw).where("is_object")
-    doc = F.col("doc")
-    keyed = parsed.select(
-        V.as_key_text(field(doc, "order_number")).alias("order_number"),
-        V.as_utc_timestamp(field(doc, "updated_at")).alias("updated_at"),
-        "landed_at", "src").where(F.col("order_number").isNotNull())
+    keyed = read_header(parse_orders(raw), ("landed_at", "src"), ["order_number", "updated_at"])
     winners = (keyed.groupBy("order_number")
-               .agg(F.max(F.struct("updated_at", "landed_at", "src")).alias("w"))
+               .agg(F.max(F.struct("updated_at", "landed_at", "src")).alias("w"),
+                    F.count("order_number").alias("__n"))
+               .where(F.col("__n") > 0)
                .select("order_number", F.col("w.src").alias("src"), F.col("w.landed_at").alias("landed_at")))
-    wdoc = parse_document(F.col("src"))
-    return winners.select(
-        "order_number", "landed_at",
-        *[c for c in header_fields(wdoc)[1:]],
-        typed_lines(wdoc).alias("lines"))
+    reparsed = winners.select("order_number", "landed_at", parse_document(F.col("src")).alias("doc"))
+    columns = [c for c in HEADER_COLUMNS if c not in ("order_number", "gift_message")]
+    return read_header(reparsed, ("order_number", "landed_at"), columns,
+                       extra={"lines": typed_lines(F.col("doc"))})
 
 
 def current_orders(latest: DataFrame) -> DataFrame:
