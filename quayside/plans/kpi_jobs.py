@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from quayside.operators import keyed, kpi, kpi_reports as R, reconcile as RC
 from quayside.operators.forecast import revenue_forecast
-from quayside.sources.tables import KPI_DOCS, KPI_STAGING, read_table
+from quayside.sources.tables import KPI_DOCS, KPI_STAGING, read_documents, read_table
 
 DEFAULT_THRESHOLD = 500
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, KPI_DOCS)
+    return read_documents(spark, tables_dir, KPI_DOCS)
 
 
 def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:

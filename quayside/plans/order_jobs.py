@@ -9,13 +9,13 @@ from quayside.operators import baskets as B, keyed, orders, order_reports as R,
 from quayside.operators import expectations as X
 from quayside.operators.forecast import demand_forecast as _demand, weekly_units
 from quayside.functions.time import month_start
-from quayside.sources.tables import ORDER_DOCS, ORDER_ITEMS_STAGING, read_table
+from quayside.sources.tables import ORDER_DOCS, ORDER_ITEMS_STAGING, read_documents, read_table
 
 ITEM_COLUMNS = ["order_number", "date", "sku", "quantity", "uploaded_at"]
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, ORDER_DOCS)
+    return read_documents(spark, tables_dir, ORDER_DOCS)
 
 
 def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
