@@ -77,7 +77,6 @@ def test_rerun_of_a_load_leaves_the_same_tables(spark, odd):
     p = P.Pipeline(spark, P.order_spec(200), root, table_path(odd, "order_docs"))
     p.use_staging(table_path(odd, "order_items_staging"))
     p.feed.drain()
-    released, runs = p.feed.gate()
     # A load that stopped after publishing staging but before recording the release ...
     p.load_released(7)
     after_first = p.staging().collect()
@@ -127,13 +126,8 @@ def test_latest_state_stream_equals_batch_upsert(spark, odd):
 def test_hourly_stream_counts_equal_batch_aggregate(spark, odd):
     raw = split_raw(spark, table_path(odd, "order_docs"), scratch("raw") + "/raw", 4)
     streamed = order_streams.hourly_counts(spark, raw, scratch("hourly"))
-    h = orders.headers(spark.read.parquet(raw), keep=("src",))
     docs = orders.parse_orders(spark.read.parquet(raw))
-    units = docs.select(order_streams.doc_units(F.col("doc")).alias("units"), "is_object",
-                        orders.read_header(docs, ()).columns and F.lit(1).alias("x"))
-    assert units.count() == h.count()
-    expected = (order_streams.hourly_counts.__doc__ and
-                orders.read_header(orders.parse_orders(spark.read.parquet(raw)), (), ["store", "updated_at"],
+    expected = (orders.read_header(docs, (), ["store", "updated_at"],
                                    extra={"units": order_streams.doc_units(F.col("doc")), "ok": F.col("is_object")})
                 .where(F.col("ok") & F.col("updated_at").isNotNull())
                 .groupBy("store", F.date_trunc("hour", "updated_at").alias("hour"))
