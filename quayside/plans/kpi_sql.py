@@ -251,3 +251,32 @@ batch AS (SELECT store, uploaded_at, date, year, gross_revenue, markup FROM type
 SELECT s.store, s.uploaded_at, s.date, s.year, s.gross_revenue, s.markup FROM kpi_staging s
 WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.store = s.store AND b.date = s.date)
 UNION ALL SELECT * FROM batch"""
+
+KPI_FEED_TICKS_SQL = """SELECT to_timestamp((floor(epoch_us(landed_at) / 300000000) + 1) * 300) AS tick, count(*) AS docs
+FROM kpi_docs GROUP BY ALL"""
+
+KPI_UNKNOWN_KEYS_SQL = "WITH " + ELEMENTS_CTE + """,
+k AS (SELECT unnest(json_keys(el)) AS key_name FROM els WHERE json_type(el) = 'OBJECT')
+SELECT key_name, count(*) AS elements,
+       CASE lower(key_name) """ + " ".join(f"WHEN '{k.lower()}' THEN '{k}'" for k, _ in SHEET) + """ END AS case_variant_of
+FROM k WHERE key_name NOT IN (""" + ", ".join(f"'{k}'" for k, _ in SHEET) + """) GROUP BY key_name"""
+
+KPI_TYPED_RULES_SQL = "WITH " + TYPED_CTE + f"""
+SELECT rule, checked, failed, failed = 0 AS success FROM (
+  SELECT 'date_not_null' AS rule, count(*) AS checked, count_if(date IS NULL) AS failed FROM typed
+  UNION ALL SELECT 'uploaded_at_not_null', count(*), count_if(uploaded_at IS NULL) FROM typed
+  UNION ALL SELECT 'revenue_not_negative', count(*), count_if(gross_revenue < 0) FROM typed
+  UNION ALL SELECT 'markup_range', count(*), count_if(markup < 0 OR markup > 10) FROM typed
+  UNION ALL SELECT 'year_matches_date', count(*), count_if(year <> year(date)) FROM typed
+  UNION ALL SELECT 'date_before_upload', count(*), count_if(date > {utc_date('uploaded_at')}) FROM typed)"""
+
+KPI_SETTLED_DIFFERENCES_SQL = "WITH " + TYPED_CTE + f""",
+c AS ({SETTLED_CUTOFF_SQL}),
+cur AS (SELECT store, uploaded_at, date, year, gross_revenue, markup FROM kpi_staging, c
+        WHERE {utc_date('uploaded_at')} < c.cutoff),
+reb AS (SELECT t.store, t.uploaded_at, t.date, t.year, t.gross_revenue, t.markup FROM typed t, c
+        WHERE t.store IS NOT NULL AND t.date IS NOT NULL AND {utc_date('t.uploaded_at')} < c.cutoff
+          AND EXISTS (SELECT 1 FROM kpi_staging s WHERE s.store = t.store AND s.date = t.date
+                      AND s.uploaded_at = t.uploaded_at))
+SELECT 'current_only' AS side, * FROM (SELECT * FROM cur EXCEPT ALL SELECT * FROM reb)
+UNION ALL SELECT 'rebuilt_only' AS side, * FROM (SELECT * FROM reb EXCEPT ALL SELECT * FROM cur)"""

@@ -165,3 +165,29 @@ UNION ALL SELECT * FROM batch"""
 REBUILT_ORDER_ITEMS_SQL = "WITH " + LINES_CTE + """
 SELECT order_number, order_date AS date, sku, quantity, updated_at AS uploaded_at FROM lines WHERE order_number IS NOT NULL"""
 
+
+CHANNEL_MIX_SQL = "WITH " + LATEST_CTE + """,
+o AS (SELECT t.*, (SELECT coalesce(sum(CAST(quantity AS DECIMAL(38,6)) * CAST(unit_price AS DECIMAL(38,6))), 0)
+                   FROM latest_lines x WHERE x.rid = t.rid) AS revenue
+      FROM latest t WHERE order_date IS NOT NULL AND status NOT IN ('cancelled', 'refunded')),
+m AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, channel, count(*) AS orders,
+             CAST(sum(revenue) AS DOUBLE) AS revenue FROM o GROUP BY ALL)
+SELECT month, channel, orders, revenue, orders / sum(orders) OVER (PARTITION BY month) AS order_share FROM m"""
+
+CUSTOMER_COHORTS_SQL = "WITH " + LATEST_CTE + """,
+o AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS m FROM latest
+      WHERE order_date IS NOT NULL AND store IS NOT NULL AND customer_id IS NOT NULL AND status <> 'cancelled'),
+f AS (SELECT customer_id, min(m) AS cohort FROM o GROUP BY ALL),
+a AS (SELECT f.cohort, CAST(datediff('month', f.cohort, o.m) AS INTEGER) AS months_after FROM o JOIN f USING (customer_id)),
+s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY ALL)
+SELECT a.cohort, a.months_after, count(*) AS customers, s.cohort_size FROM a JOIN s USING (cohort) GROUP BY ALL"""
+
+ORDER_VERSIONS_SQL = "WITH " + HEADERS_CTE + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY order_number, updated_at ORDER BY landed_at, file_name, line_no, src) AS rn
+      FROM hdr WHERE ok AND order_number IS NOT NULL AND updated_at IS NOT NULL)
+SELECT order_number, updated_at, landed_at, src FROM r WHERE rn = 1"""
+
+HOURLY_ORDER_COUNTS_SQL = "WITH " + LINES_CTE + """,
+u AS (SELECT rid, coalesce(sum(quantity), 0) AS units FROM lines GROUP BY rid)
+SELECT h.store, date_trunc('hour', h.updated_at) AS hour, count(*) AS docs, CAST(sum(coalesce(u.units, 0)) AS BIGINT) AS units
+FROM hdr h LEFT JOIN u USING (rid) WHERE h.ok AND h.updated_at IS NOT NULL GROUP BY ALL"""

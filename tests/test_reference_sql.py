@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from quayside.plans import kpi_jobs, kpi_sql as K, order_jobs, order_sql as O, registry_jobs
+from quayside.plans import feed_jobs, kpi_jobs, kpi_sql as K, order_jobs, order_sql as O, registry_jobs
 
 from compare import assert_same_rows
 from conftest import duck
@@ -58,6 +58,16 @@ CASES = [
     ("rebuilt_items", order_jobs.rebuilt_items, O.REBUILT_ORDER_ITEMS_SQL, ()),
     ("registry_upsert", registry_jobs.registry_upsert, O.REGISTRY_MERGE_SQL, ()),
     ("registry_rejected_events", registry_jobs.registry_rejected_events, O.REGISTRY_REJECTS_SQL, ()),
+    ("kpi_schema_drift", kpi_jobs.schema_drift, K.KPI_UNKNOWN_KEYS_SQL, ()),
+    ("kpi_expectations_typed", kpi_jobs.expectations_typed, K.KPI_TYPED_RULES_SQL, ()),
+    ("kpi_reconcile_values", kpi_jobs.reconcile_values, K.KPI_SETTLED_DIFFERENCES_SQL, ()),
+    ("order_channel_mix", order_jobs.channel_mix, O.CHANNEL_MIX_SQL, ()),
+    ("order_customer_cohorts", order_jobs.customer_cohorts, O.CUSTOMER_COHORTS_SQL, ()),
+    ("kpi_feed_drain", feed_jobs.kpi_feed_drain, K.KPI_FEED_TICKS_SQL, ()),
+    ("order_stream_dedup", feed_jobs.order_stream_dedup, O.ORDER_VERSIONS_SQL, ()),
+    ("order_hourly_stream_counts", feed_jobs.order_hourly_stream_counts, O.HOURLY_ORDER_COUNTS_SQL, ()),
+    ("kpi_backfill_rebuild", feed_jobs.kpi_backfill_rebuild, K.REBUILT_KPI_STAGING_SQL, ()),
+    ("order_latest_state_stream", feed_jobs.order_latest_state_stream, O.CURRENT_ORDERS_SQL, ()),
 ]
 
 
