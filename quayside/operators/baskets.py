@@ -55,7 +55,7 @@ def frequent_itemsets(items: DataFrame, min_support: float, max_size: int | None
     # (basket, items, last) for frequent sets of the current size contained in the basket
     level = pruned.select("basket", F.array("sku").alias("items"), F.col("sku").alias("last"))
     size = 1
-    previous = [pruned]
+    cached = [pruned]
     while max_size is None or size < max_size:
         size += 1
         grown = (level.join(pruned.withColumnRenamed("sku", "next"), "basket")
@@ -68,6 +68,11 @@ def frequent_itemsets(items: DataFrame, min_support: float, max_size: int | None
             break
         result = result.unionByName(counts.select("items", F.lit(size).alias("size"), "baskets"))
         level = grown.join(counts.select("items"), "items", "left_semi").persist()
-        previous += [counts, level]
+        cached += [counts, level]
     out = result.select("items", F.col("size").cast("int").alias("size"), "baskets")
+    if out.sparkSession.sparkContext.getCheckpointDir():
+        # A reliable checkpoint cuts the per-level lineage, so the cached levels can go.
+        out = out.checkpoint(eager=True)
+        for df in cached:
+            df.unpersist()
     return out

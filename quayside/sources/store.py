@@ -25,14 +25,6 @@ from pyspark.sql.types import StructType
 MANIFEST_SCHEMA = "seq bigint, name string, path string"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 class TableStore:
     """Named tables whose current versions are published through a manifest log."""
 
