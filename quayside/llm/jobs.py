@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quayside.llm import packing, token_store
+from quayside.llm import packing, token_store, vector_approximation
 from quayside.llm.tokens import default_tokenizer
 from quayside.session import new_run_folder
 
@@ -24,3 +24,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens; one row per piece with a checksum of its ids."""
     pieces = packing.pack_documents(_table(spark, tables_dir, "documents"), default_tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 highest inner products of every hundredth vector with all others."""
+    hits = vector_approximation.top_k(_table(spark, tables_dir, "embeddings"), new_run_folder(spark, "nearest-vectors"), F.col("vec_id") % 100 == 0)
+    return hits.select("query_id", "rank", "vec_id", "score")
