@@ -30,14 +30,14 @@ def write_file(folder: str, name: str, content: bytes) -> None:
     """Write under a temporary name, then rename."""
     system, path = storage(folder)
     system.create_dir(path, recursive=True)
-    with system.open_output_stream(f"{path}/_{name}.tmp") as out:
+    with system.open_output_stream(f"{path}/_{name}.tmp", compression=None) as out:
         out.write(content)
     system.move(f"{path}/_{name}.tmp", f"{path}/{name}")
 
 
 def read_file(folder: str, name: str) -> bytes:
     system, path = storage(folder)
-    with system.open_input_stream(f"{path}/{name}") as source:
+    with system.open_input_stream(f"{path}/{name}", compression=None) as source:
         return source.read()
 
 

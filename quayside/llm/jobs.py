@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quayside.llm import packing, token_store, vector_approximation
+from quayside.llm import packing, shuffling, token_store, vector_approximation, warc
 from quayside.llm.tokens import default_tokenizer
 from quayside.session import new_run_folder
 
@@ -30,3 +30,19 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 highest inner products of every hundredth vector with all others."""
     hits = vector_approximation.top_k(_table(spark, tables_dir, "embeddings"), new_run_folder(spark, "nearest-vectors"), F.col("vec_id") % 100 == 0)
     return hits.select("query_id", "rank", "vec_id", "score")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and list the records read back."""
+    folder = new_run_folder(spark, "page-archives")
+    manifest = warc.write_archives(_table(spark, tables_dir, "pages"), folder, date="2024-01-01T00:00:00Z")
+    return warc.read_archives(manifest, folder, with_payload=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shuffle all documents into 8 shards of equal row counts."""
+    written = shuffling.write_shuffled(_table(spark, tables_dir, "documents"), new_run_folder(spark, "shuffled-shards"), seed=20240229)
+    text = F.coalesce("record.text", F.lit(""))
+    return shuffling.equal_shards(written, 8).select(
+        "record.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
