@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quayside.llm import packing, shuffling, token_store, vector_approximation, warc
+from quayside.llm import decontamination, licences, packing, shuffling, token_store, vector_approximation, warc
 from quayside.llm.tokens import default_tokenizer
 from quayside.session import new_run_folder
 
@@ -46,3 +46,20 @@ def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shuffling.equal_shards(written, 8).select(
         "record.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices of all documents: places of the base phrases, labels and a score."""
+    notices = licences.BASE_NOTICES + licences.MORE_NOTICES
+    found = licences.find_notices(_table(spark, tables_dir, "documents"), notices)
+    base = F.filter("places", lambda p: p["notice"] < len(licences.BASE_NOTICES))
+    start = lambda p: p["start"]
+    return found.withColumn("base", base).select(
+        "record.doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min(F.transform("base", start)).alias("first_word"), F.array_max(F.transform("base", start)).alias("last_word"),
+        licences.label_text(F.col("base"), notices).alias("base_labels"), licences.label_text(F.col("places"), notices).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p["covered"])), F.lit(0.0)).alias("score"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents quote, word for word or with a fifth of the words edited."""
+    return decontamination.find_matches(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
