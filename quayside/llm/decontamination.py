@@ -13,30 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from quayside.llm.words import Hasher, powers, text_bytes
+from quayside.llm.words import LETTERS_AND_DIGITS, Hasher, powers, text_bytes, word_hashes
 
 MATCH = "doc_id long, item_id long, start long, distance long"
 _WORD_BASE = 0xD1342543DE82EF95
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
-_IN_WORD = np.zeros(256, bool)
-_IN_WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
-
-
-def word_hashes(hasher: Hasher, data: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of adjoining texts, and the number of words up to each text's end.
-
-    Words are runs of digits, letters and everything outside ASCII, with A to Z in lower case.
-    """
-    folded = _FOLD[data]
-    inside = np.concatenate([[False], _IN_WORD[folded], [False]])
-    before = np.concatenate([[0], text_ends[:-1]])
-    starts = inside[1:] & ~inside[:-1]
-    starts[before[before < len(data)]] |= inside[1:][before[before < len(data)]]
-    ends = inside[:-1] & ~inside[1:]
-    ends[text_ends] |= inside[text_ends]
-    first, last = np.flatnonzero(starts[:-1]), np.flatnonzero(ends)
-    return hasher.ranges(folded, first, last), np.searchsorted(first, text_ends, "left")
 
 
 def myers_distance(item: list[int], words: list[int], most: int) -> tuple[int, int] | None:
@@ -72,7 +52,7 @@ class Benchmark:
         pieces: dict[int, list[tuple[int, int, int]]] = {}
         for item_id, text in zip(item_ids, texts):
             data = np.frombuffer(text.encode(), np.uint8)
-            found = word_hashes(self.hasher, data, np.array([len(data)]))[0]
+            found = word_hashes(self.hasher, data, np.array([len(data)]), LETTERS_AND_DIGITS)[0]
             if len(found) < least_words:
                 continue
             most = int(len(found) * error_share)
@@ -98,7 +78,7 @@ class Benchmark:
 
     def matches(self, data: np.ndarray, text_ends: np.ndarray) -> list[tuple[int, int, int, int]]:
         """Text, item id, first word and edit distance of each item's best place in each of the adjoining texts."""
-        words, word_ends = word_hashes(self.hasher, data, text_ends)
+        words, word_ends = word_hashes(self.hasher, data, text_ends, LETTERS_AND_DIGITS)
         windows: dict[tuple[int, int], set[int]] = {}
         for size, (keys, where, seen) in self.pieces.items():
             grams = self._grams(words, size) if len(words) >= size else np.zeros(0, np.uint64)

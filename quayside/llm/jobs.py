@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quayside.llm import decontamination, licences, packing, shuffling, token_store, vector_approximation, warc
+from quayside.llm import decontamination, extraction, licences, packing, shuffling, token_store, toxicity, vector_approximation, warc
 from quayside.llm.tokens import default_tokenizer
 from quayside.session import new_run_folder
 
@@ -63,3 +63,14 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that documents quote, word for word or with a fifth of the words edited."""
     return decontamination.find_matches(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected severity of toxic language in all documents, by a model of the labelled ones."""
+    documents = _table(spark, tables_dir, "documents")
+    return toxicity.score(documents, toxicity.train(documents, _table(spark, tables_dir, "labels")))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of all pages."""
+    return extraction.extract_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -60,3 +60,40 @@ class Hasher:
         total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data] * self.up[: len(data)], out=total[1:])
         return (total[ends] - total[starts]) * self.down[starts]
+
+
+_FOLD = np.arange(256, dtype=np.uint8)
+_FOLD[65:91] += 32
+#: Bytes of words: digits, letters and everything outside ASCII; or all but ASCII white space.
+LETTERS_AND_DIGITS, NOT_SPACE = np.zeros(256, bool), np.ones(256, bool)
+LETTERS_AND_DIGITS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
+NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
+
+
+def word_spans(data: np.ndarray, text_ends: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Adjoining texts with A to Z in lower case, start and end of each word, and the number of words up to each text's end.
+
+    Words are runs of the bytes that ``in_word`` marks.
+    """
+    folded = _FOLD[data]
+    inside = np.concatenate([[False], in_word[folded], [False]])
+    before = np.concatenate([[0], text_ends[:-1]])
+    starts = inside[1:] & ~inside[:-1]
+    starts[before[before < len(data)]] |= inside[1:][before[before < len(data)]]
+    ends = inside[:-1] & ~inside[1:]
+    ends[text_ends] |= inside[text_ends]
+    first, last = np.flatnonzero(starts[:-1]), np.flatnonzero(ends)
+    return folded, first, last, np.searchsorted(first, text_ends, "left")
+
+
+def word_hashes(hasher: Hasher, data: np.ndarray, text_ends: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of :func:`word_spans`, and the number of words up to each text's end."""
+    folded, first, last, word_ends = word_spans(data, text_ends, in_word)
+    return hasher.ranges(folded, first, last), word_ends
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Hashes whose every bit depends on every bit of the given ones."""
+    hashes = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0x7FB5D329728EA185)
+    hashes = (hashes ^ hashes >> np.uint64(27)) * np.uint64(0x81DADEF4BC2DD44D)
+    return hashes ^ hashes >> np.uint64(33)
