@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quayside.llm import decontamination, extraction, licences, packing, shuffling, token_store, toxicity, vector_approximation, warc
+from quayside.llm import decontamination, extraction, licences, near_duplicates, packing, shuffling, token_store, toxicity, vector_approximation, warc
 from quayside.llm.tokens import default_tokenizer
 from quayside.session import new_run_folder
 
@@ -74,3 +74,9 @@ def document_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of all pages."""
     return extraction.extract_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicates among all documents: four-word shingles, a similarity of 0.8 or more."""
+    settings = near_duplicates.Settings(shingle_words=4)
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), new_run_folder(spark, "document-groups"), settings)
