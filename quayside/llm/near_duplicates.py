@@ -35,6 +35,8 @@ class Settings:
 
     With 12 trees, a pair at a similarity of 0.8 shares fewer than ``least_shared`` first tokens in
     6 of 100,000 cases, and its ``tokens`` agree in fewer than ``least_agreeing`` in 1 of 100,000.
+    A node is compared exhaustively once that takes at most ``node_size`` comparisons a member,
+    and in any case after ``levels`` tokens.
     """
 
     shingle_words: int = 5
@@ -44,7 +46,7 @@ class Settings:
     least_shared: int = 4
     least_agreeing: int = 26
     node_size: int = 48
-    branches: int = 2
+    levels: int = 10
 
 
 def sketch(documents: DataFrame, settings: Settings) -> DataFrame:
@@ -155,28 +157,27 @@ def similar_classes(documents: DataFrame, folder: str, settings: Settings) -> tu
     group = lambda found, name: connected_components(functools.reduce(DataFrame.unionByName, found), f"{folder}/{name}")
 
     # What is not connected yet goes down the trees.
-    components = written(group(links, "components-0"), "grouped-0")
-    placed = tokens.join(components.withColumnRenamed("node", "row"), "row", "left").select("row", "tokens", F.coalesce("component", "row").alias("component"))
-    placed = written(placed, "placed")
-    members = placed.select("row", "component", "tokens", F.explode(F.array(*first)).alias("node")).select("row", "component", "tokens", F.xxhash64("node").alias("node"), F.lit(0).alias("depth"))
-    level = 0
-    while True:
+    components = group(links, "components-0").withColumnRenamed("node", "row")
+    placed = written(tokens.join(components, "row", "left").select("row", "tokens", F.coalesce("component", "row").alias("component")), "placed")
+    members = placed.select("row", "component", F.explode(F.array(*first)).alias("at")).select("row", "component", "at.tree", F.xxhash64("at").alias("node"))
+    for level in range(settings.levels):
         members = written(members, f"members-{level}")
-        sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-        open_nodes = written(sizes.where("low < high").select("node", "n"), f"nodes-{level}")
-        inside = members.join(open_nodes, "node")
-        last = level * settings.branches + settings.trees >= settings.tokens
-        small = inside if last else inside.where(F.col("n") <= settings.node_size)
-        small = written(small.select("row", "component", "tokens", "node"), f"small-{level}")
-        left, right = (small.select("node", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "component", "tokens"))) for side in "ab")
-        alike = left.join(right, "node").where((F.col("row_a") < F.col("row_b")) & (F.col("component_a") != F.col("component_b"))).where(agreeing("tokens_a", "tokens_b") >= settings.least_agreeing)
-        pairs = written(alike.select(F.col("row_a").alias("a"), F.col("row_b").alias("b")).distinct(), f"pairs-{level}")
-        links.append(written(confirmed(pairs, sets, settings.least_percent), f"links-{level}"))
-        if last or not open_nodes.where(F.col("n") > settings.node_size).take(1):
+        parts = members.groupBy("node", "component").agg(F.count("*").alias("n"))
+        sizes = parts.groupBy("node").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"), F.max(F.struct("n", "component")).alias("largest"))
+        across = (F.col("n") * F.col("n") - F.col("squares")) / 2  # pairs of members that aren't connected yet
+        small = (across <= settings.node_size * F.col("n")) if level < settings.levels - 1 else F.lit(True)
+        nodes = written(sizes.where("n * n > squares").select("node", F.col("largest.component").alias("largest"), small.alias("small")), f"nodes-{level}")
+        inside = written(members.join(nodes, "node"), f"inside-{level}")
+        compared = inside.where("small").select("node", "row", "component", "largest")
+        left = compared.where("component <> largest").select("node", F.col("row").alias("x"), F.col("component").alias("component_x"))
+        pairs = left.join(compared, "node").where("component <> component_x").select(F.least("x", "row").alias("a"), F.greatest("x", "row").alias("b")).distinct()
+        alike = written(look_alike(pairs).select("a", "b"), f"pairs-{level}")
+        links.append(written(confirmed(alike, sets, settings.least_percent), f"links-{level}"))
+        members = inside.where("not small").select("row", "component", "tree", "node")
+        if not members.take(1):
             break
-        children = [F.struct(F.col("node"), F.lit(t).alias("at"), F.col("tokens")[t].alias("token")) for t in range(settings.trees + level * settings.branches, settings.trees + (level + 1) * settings.branches)]
-        members = inside.where(F.col("n") > settings.node_size).select("row", "component", "tokens", F.explode(F.array(*children)).alias("child")).select("row", "component", "tokens", F.xxhash64("child").alias("node"))
-        level += 1
+        token = F.col("tokens")[(F.col("tree") + 5 * (level + 1)) % settings.tokens]
+        members = members.join(placed.select("row", "tokens"), "row").select("row", "component", "tree", F.xxhash64("node", token).alias("node"))
     components = group(links, "components-1").withColumnRenamed("node", "row")
     return sketches, written(classes.join(components, "row", "left").withColumn("component", F.coalesce("component", "row")), "class-components")
 
