@@ -45,8 +45,8 @@ class Settings:
     tokens: int = 48
     least_shared: int = 4
     least_agreeing: int = 26
-    node_size: int = 48
-    levels: int = 10
+    node_size: int = 64
+    levels: int = 9
 
 
 def sketch(documents: DataFrame, settings: Settings) -> DataFrame:
@@ -104,6 +104,17 @@ def agreeing(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda total, x: total + x)
 
 
+def marked(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """The ``rows`` whose number is set in the bitmaps ``marks``.
+
+    A bitmap takes one bit a row, so Spark can broadcast it where it would shuffle all ``rows`` to meet a list of numbers.
+    """
+    place = F.bitmap_bit_position("row")
+    byte = F.conv(F.hex(F.substring("marks", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    set_there = F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1
+    return rows.withColumn("bucket", F.bitmap_bucket_number("row")).join(marks, "bucket").where(set_there).drop("bucket", "marks")
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full sets share at least ``least_percent`` of their union."""
 
@@ -142,7 +153,8 @@ def similar_classes(documents: DataFrame, folder: str, settings: Settings) -> tu
     shared = written(firsts.groupBy("node").agg(F.count("*").alias("n"), F.min("row").alias("leader")).where("n > 1"), "shared")
     grouped = written(firsts.join(shared, "node").select("row", "node", "leader"), "grouped")
     active = written(grouped.groupBy("row").count().where(F.col("count") >= settings.least_shared).select("row"), "active")
-    sets = written(sketches.select("row", "tokens", "shingles").join(active, "row"), "sets")
+    marks = active.groupBy(F.bitmap_bucket_number("row").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("row")).alias("marks"))
+    sets = written(marked(sketches.select("row", "tokens", "shingles"), written(marks, "marks")), "sets")
     tokens = sets.select("row", "tokens")
 
     def look_alike(pairs: DataFrame) -> DataFrame:
@@ -166,19 +178,22 @@ def similar_classes(documents: DataFrame, folder: str, settings: Settings) -> tu
         sizes = parts.groupBy("node").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"), F.max(F.struct("n", "component")).alias("largest"))
         across = (F.col("n") * F.col("n") - F.col("squares")) / 2  # pairs of members that aren't connected yet
         small = (across <= settings.node_size * F.col("n")) if level < settings.levels - 1 else F.lit(True)
-        nodes = written(sizes.where("n * n > squares").select("node", F.col("largest.component").alias("largest"), small.alias("small")), f"nodes-{level}")
+        nodes = written(sizes.where("n * n > squares").select("node", "n", F.col("largest.component").alias("largest"), small.alias("small")), f"nodes-{level}")
         inside = written(members.join(nodes, "node"), f"inside-{level}")
-        compared = inside.where("small").select("node", "row", "component", "largest")
-        left = compared.where("component <> largest").select("node", F.col("row").alias("x"), F.col("component").alias("component_x"))
-        pairs = left.join(compared, "node").where("component <> component_x").select(F.least("x", "row").alias("a"), F.greatest("x", "row").alias("b")).distinct()
+        # Members of a large node meet in random fours before they branch: enough to connect a dense group.
+        four = F.pmod(F.xxhash64("row", F.lit(level)), F.ceil(F.col("n") / 4))
+        compared = inside.select("row", "component", "largest", F.when(F.col("small"), F.col("node")).otherwise(F.xxhash64("node", four)).alias("cell"))
+        left = compared.where("component <> largest").select("cell", F.col("row").alias("x"), F.col("component").alias("component_x"))
+        pairs = left.join(compared, "cell").where("component <> component_x").select(F.least("x", "row").alias("a"), F.greatest("x", "row").alias("b")).distinct()
         alike = written(look_alike(pairs).select("a", "b"), f"pairs-{level}")
         links.append(written(confirmed(alike, sets, settings.least_percent), f"links-{level}"))
-        members = inside.where("not small").select("row", "component", "tree", "node")
+        components = group(links, f"components-{level + 1}").withColumnRenamed("node", "row")
+        members = inside.where("not small").select("row", "tree", "node")
         if not members.take(1):
             break
+        placed = written(tokens.join(components, "row", "left").select("row", "tokens", F.coalesce("component", "row").alias("component")), f"placed-{level + 1}")
         token = F.col("tokens")[(F.col("tree") + 5 * (level + 1)) % settings.tokens]
-        members = members.join(placed.select("row", "tokens"), "row").select("row", "component", "tree", F.xxhash64("node", token).alias("node"))
-    components = group(links, "components-1").withColumnRenamed("node", "row")
+        members = members.join(placed, "row").select("row", "component", "tree", F.xxhash64("node", token).alias("node"))
     return sketches, written(classes.join(components, "row", "left").withColumn("component", F.coalesce("component", "row")), "class-components")
 
 
