@@ -115,4 +115,5 @@ def read_documents(manifest: DataFrame, folder: str) -> DataFrame:
                     ], ["doc_id", "start", "n_tokens", "ids"])
                     first = last
 
-    return shards.repartition("file").mapInArrow(read, DOCUMENT)
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # named, or Spark would read all files in one task
+    return shards.repartition(tasks, "file").mapInArrow(read, DOCUMENT)

@@ -163,4 +163,5 @@ def read_archives(manifest: DataFrame, folder: str, with_payload: bool = True) -
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return manifest.select("file").repartition("file").mapInArrow(read, RECORD)
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # named, or Spark would read all files in one task
+    return manifest.select("file").repartition(tasks, "file").mapInArrow(read, RECORD)
