@@ -145,6 +145,15 @@ def as_utc_timestamp(v: Column, t: Column | None = None) -> Column:
 Rule = Callable[[Column, Column], Column]
 
 
+def read_once(columns: Sequence[Column]) -> Column:
+    """The columns as the output of a generator.
+
+    Spark copies a projected column's expression, parsing included, into every filter on it that
+    it moves below the projection. It moves no filter on generated columns.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def read_columns(df: DataFrame, keep: Sequence[str], sources: dict[str, Column],
                  outputs: Sequence[tuple[str, str, Rule]]) -> DataFrame:
     """Look values up once, type them once, then apply reading rules.
@@ -157,14 +166,14 @@ def read_columns(df: DataFrame, keep: Sequence[str], sources: dict[str, Column],
     looked_up = df.select(*keep, *[c.alias(f"__v_{n}") for n, c in sources.items()])
     typed = looked_up.select(*keep, *[F.col(f"__v_{n}") for n in sources],
                              *[value_type(F.col(f"__v_{n}")).alias(f"__t_{n}") for n in sources])
-    return typed.select(*keep, *[rule(F.col(f"__v_{n}"), F.col(f"__t_{n}")).alias(out) for out, n, rule in outputs])
+    return typed.select(*keep, read_once([rule(F.col(f"__v_{n}"), F.col(f"__t_{n}")).alias(out) for out, n, rule in outputs]))
 
 
 def apply_rules(df: DataFrame, keep: Sequence[str], names: Sequence[str],
                 outputs: Sequence[tuple[str, str, Rule]]) -> DataFrame:
     """Like ``read_columns`` for variant columns already in ``df``: type them once, then read."""
     typed = df.select(*keep, *[F.col(n) for n in names], *[value_type(F.col(n)).alias(f"__t_{n}") for n in names])
-    return typed.select(*keep, *[rule(F.col(n), F.col(f"__t_{n}")).alias(out) for out, n, rule in outputs])
+    return typed.select(*keep, read_once([rule(F.col(n), F.col(f"__t_{n}")).alias(out) for out, n, rule in outputs]))
 
 
 def keep_variant(v: Column, t: Column) -> Column:

@@ -7,6 +7,8 @@ input tables are read, never changed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,10 +100,7 @@ def kpi_threshold_batches(spark: SparkSession, tables_dir: str, threshold: int =
     feed = Feed(spark, f"{new_run_folder(spark, 'kpi_threshold_batches')}/feed", table_path(tables_dir, KPI_DOCS),
                 threshold=threshold)
 
-    def gate(batch_id: int) -> None:
-        _, runs = feed.gate()
-        feed.record(runs, batch_id)
-    feed.drain(on_batch=gate)
+    feed.drain(on_batch=lambda batch_id: feed.record(*feed.gate()))
     return feed.released_runs()
 
 
@@ -113,7 +112,7 @@ def kpi_feed_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
     discarded = backlog.count()
     feed = Feed(spark, f"{new_run_folder(spark, 'kpi_feed_reset')}/feed", table_path(tables_dir, KPI_DOCS))
     feed.drain()
-    feed.discard_backlog("reset")
+    feed.discard(feed.backlog_marks(), "reset")
     position = raw.agg(F.max("landed_at")).first()[0]
     return spark.createDataFrame([(discarded, position)], "discarded bigint, feed_position timestamp")
 
@@ -122,9 +121,10 @@ def validation_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run both KPI suites over all documents and append one log row per suite."""
     root = new_run_folder(spark, "validation_log_append")
     table = AppendTable(spark, f"{root}/validation_log", P.VALIDATION_LOG_SCHEMA)
+    run = uuid.uuid4().hex
     processed = kpi.normalize(read_table(spark, tables_dir, KPI_DOCS)).persist()
-    table.write_batch(X.suite_result_row("kpi_normalized", kpi_reports.normalized_suite(processed)), "kpi_normalized")
-    table.write_batch(X.suite_result_row("kpi_typed", kpi_reports.typed_suite(kpi.typed(processed))), "kpi_typed")
+    table.write_batch(X.suite_result_row("kpi_normalized", kpi_reports.normalized_suite(processed)), f"kpi_normalized-{run}")
+    table.write_batch(X.suite_result_row("kpi_typed", kpi_reports.typed_suite(kpi.typed(processed))), f"kpi_typed-{run}")
     processed.unpersist()
     return table.read().drop("batch")
 

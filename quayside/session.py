@@ -34,11 +34,12 @@ def build_session(app: str = "quayside", master: str | None = None, **conf: str)
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster configuration.
 
-    Without ``spark.checkpoint.dir`` the session's warehouse folder is used, which a
-    cluster also places on shared storage.
+    Only a session on this machine may do without one; it uses its warehouse folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints"
     return root.rstrip("/")
 

@@ -2,11 +2,12 @@
 
 Parquet files are immutable, so a keyed write produces a new *version* of the table.
 :class:`TableStore` keeps versions under ``<root>/tables/<name>/<version>`` and a
-manifest log under ``<root>/_manifest/seq=<n>``. Each manifest entry is a small JSON
+manifest log under ``<root>/_manifest/seq=<n>/entry=<id>``. Each manifest entry is a small JSON
 dataset written by Spark and lists the current version of every table; Spark's
 output committer makes a whole entry visible at once, so publishing several tables in
 one entry switches all of them together, and a failed write leaves the previous entry
-current. Readers take the entry with the greatest sequence number.
+current. Readers take the entry with the greatest sequence number. Entry ids are unique, so
+what an interrupted publish leaves behind never stands in the way of the next one.
 
 :class:`AppendTable` is a partitioned Parquet table written one batch at a time with
 dynamic partition overwrite: rewriting a batch id replaces that batch only, so a
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-MANIFEST_SCHEMA = "seq bigint, name string, path string"
+MANIFEST_SCHEMA = "seq bigint, entry string, name string, path string"
 
 
 class TableStore:
@@ -41,11 +42,12 @@ class TableStore:
             log = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/_manifest")
         except AnalysisException:
             return 0, {}
-        last = log.agg(F.max("seq")).first()[0]
+        last = log.agg(F.max(F.struct("seq", "entry"))).first()[0]
         if last is None:
             return 0, {}
-        rows = log.where(F.col("seq") == F.lit(last)).where(F.col("path").isNotNull()).collect()
-        return int(last), {r["name"]: r["path"] for r in rows}
+        entry = (F.col("seq") == F.lit(last["seq"])) & (F.col("entry") == F.lit(last["entry"]))
+        rows = log.where(entry & F.col("path").isNotNull()).collect()
+        return int(last["seq"]), {r["name"]: r["path"] for r in rows}
 
     def current_path(self, name: str) -> str | None:
         return self.manifest()[1].get(name)
@@ -71,7 +73,7 @@ class TableStore:
                 nxt[name] = path
         rows = [(name, path) for name, path in sorted(nxt.items())] or [("", None)]
         entry = self.spark.createDataFrame(rows, "name string, path string").coalesce(1)
-        entry.write.mode("errorifexists").json(f"{self.root}/_manifest/seq={seq + 1:012d}")
+        entry.write.mode("errorifexists").json(f"{self.root}/_manifest/seq={seq + 1:012d}/entry={uuid.uuid4().hex}")
         if drop_previous:
             for name in versions:
                 old = current.get(name)

@@ -27,17 +27,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots when the input has fewer partitions than slots.
-
-    Parsing documents is the expensive step; a table stored as one large row group
-    would otherwise be parsed by a single task. Inputs with enough partitions, as any
-    large table has, are returned unchanged, so no shuffle is added at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
-
-
 def read_documents(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A raw document table, spread over the task slots for parsing."""
-    return spread(read_table(spark, tables_dir, name))
+    """A raw document table as it is stored; its row groups set how many tasks parse it."""
+    return read_table(spark, tables_dir, name)

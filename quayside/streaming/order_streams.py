@@ -44,7 +44,8 @@ def hourly_counts(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
                          doc_units(doc).alias("units")).where(F.col("hour").isNotNull())
     agg = rows.groupBy("store", "hour").agg(F.count(F.lit(1)).alias("docs"), F.sum("units").alias("units"))
     empty = spark.createDataFrame([], "store string, hour timestamp, docs bigint, units bigint")
-    store.replace("hourly", empty)
+    if store.current_path("hourly") is None:
+        store.replace("hourly", empty)
 
     def merge(updates: DataFrame, batch_id: int) -> None:
         current = store.read("hourly")
@@ -60,8 +61,9 @@ def hourly_counts(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
 def dedup_versions(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
     """One row per order version: the first arrival's landing time and text."""
     store = TableStore(spark, f"{root}/store")
-    store.replace("versions", spark.createDataFrame(
-        [], "order_number string, updated_at timestamp, landed_at timestamp, src string"))
+    if store.current_path("versions") is None:
+        store.replace("versions", spark.createDataFrame(
+            [], "order_number string, updated_at timestamp, landed_at timestamp, file_name string, line_no int, src string"))
 
     def pass_new(batch: DataFrame, batch_id: int) -> None:
         parsed = orders.parse_orders(batch).where("is_object")
@@ -71,23 +73,22 @@ def dedup_versions(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
             V.as_utc_timestamp(field(doc, "updated_at")).alias("updated_at"),
             "landed_at", "file_name", "line_no", "src").where(
             F.col("order_number").isNotNull() & F.col("updated_at").isNotNull())
-        first = (keyed_rows.groupBy("order_number", "updated_at")
+        # A version that landed earlier may arrive in a later micro-batch, so all arrivals are compared.
+        first = (store.read("versions").unionByName(keyed_rows).groupBy("order_number", "updated_at")
                  .agg(F.min(F.struct("landed_at", "file_name", "line_no", "src")).alias("f"))
-                 .select("order_number", "updated_at", F.col("f.landed_at").alias("landed_at"),
-                         F.col("f.src").alias("src")))
-        seen = store.read("versions")
-        fresh = first.join(seen.select("order_number", "updated_at"), ["order_number", "updated_at"], "left_anti")
-        store.replace("versions", seen.unionByName(fresh))
+                 .select("order_number", "updated_at", "f.*"))
+        store.replace("versions", first)
 
     _drain(raw_stream(spark, raw_path), pass_new, f"{root}/_checkpoint")
-    return store.read("versions")
+    return store.read("versions").drop("file_name", "line_no")
 
 
 def latest_state(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
     """The current-orders table after the stream drains."""
     store = TableStore(spark, f"{root}/store")
     state_cols = "order_number string, updated_at timestamp, landed_at timestamp, src string"
-    store.replace("current", spark.createDataFrame([], state_cols))
+    if store.current_path("current") is None:
+        store.replace("current", spark.createDataFrame([], state_cols))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = orders.parse_orders(batch).where("is_object")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.time import tick_of
 from quayside.operators import keyed, kpi, orders
-from quayside.plans import feed_jobs, order_jobs, pipelines as P
+from quayside.plans import feed_jobs, kpi_jobs, order_jobs, pipelines as P
 from quayside.sources.store import TableStore
 from quayside.sources.tables import table_path
 from quayside.streaming import ingest, order_streams
@@ -77,14 +77,67 @@ def test_rerun_of_a_load_leaves_the_same_tables(spark, odd):
     p = P.Pipeline(spark, P.order_spec(200), root, table_path(odd, "order_docs"))
     p.use_staging(table_path(odd, "order_items_staging"))
     p.feed.drain()
-    # A load that stopped after publishing staging but before recording the release ...
-    p.load_released(7)
+    # A load that stops after publishing staging, before its release is recorded ...
+    record, p.feed.record = p.feed.record, lambda *args: None
+    p.load_released(0)
     after_first = p.staging().collect()
-    log = p.feed.release_log.read()
-    p.feed.release_log.write_batch(log.where(F.lit(False)).drop("batch"), 7)
-    # ... is repeated on restart and must produce the same staging table.
-    p.load_released(7)
+    history = p.processed_history().read().count()
+    # ... is repeated on restart and must produce the same tables.
+    p.feed.record = record
+    p.load_released(0)
     assert_same_rows(p.staging().collect(), after_first)
+    assert p.processed_history().read().count() == history
+
+
+def test_runs_do_not_depend_on_how_files_are_cut(spark, odd):
+    raw = spark.read.parquet(table_path(odd, "order_docs"))
+    folder = scratch("cut") + "/order_docs.parquet"
+    raw.repartition(8, "src").write.parquet(folder)  # documents of one tick lie in several files
+    runs = []
+    for path, files in ((table_path(odd, "order_docs"), None), (folder, None), (folder, 1)):
+        feed = Feed(spark, scratch("cut-feed"), path, threshold=100)
+        feed.drain(lambda _: feed.record(*feed.gate()), max_files_per_trigger=files)
+        runs.append(feed.released_runs().orderBy("run_no").collect())
+        assert sum(r["docs"] for r in runs[-1]) + feed.pending().count() == raw.count()
+    assert runs[0] and runs[0] == runs[1] == runs[2]
+
+
+def test_document_that_lands_late_under_a_released_tick_is_loaded(spark):
+    # Documents are made up for the test; the second file repeats ticks of the first.
+    at = dt.datetime(2024, 1, 1, 12, 1)
+    row = lambda n, minutes: (f"{n}.json", n, at + dt.timedelta(minutes=minutes), "{}")
+    schema = "file_name string, line_no int, landed_at timestamp, src string"
+    folder = scratch("late") + "/raw"
+    feed = Feed(spark, scratch("late-feed"), folder, threshold=3)
+    for rows in ([row(n, 0) for n in range(4)], [row(n, 0) for n in range(4, 9)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        feed.drain(lambda _: feed.record(*feed.gate()))
+    assert sorted(r["docs"] for r in feed.released_runs().collect()) == [4, 5]
+    assert feed.pending().count() == 0
+
+
+def test_order_streams_go_on_after_a_restart(spark, odd):
+    raw = split_raw(spark, table_path(odd, "order_docs"), scratch("again") + "/raw", 4)
+    for stream in (order_streams.latest_state, order_streams.dedup_versions, order_streams.hourly_counts):
+        root = scratch("again-" + stream.__name__)
+        first = stream(spark, raw, root).collect()
+        assert first
+        assert_same_rows(stream(spark, raw, root).collect(), first)
+
+
+def test_interrupted_publish_does_not_block_the_next(spark):
+    root = scratch("interrupted")
+    os.makedirs(f"{root}/_manifest/seq={1:012d}/entry=lost/_temporary")
+    store = TableStore(spark, root)
+    store.replace("t", spark.range(3))
+    store.replace("t", spark.range(4))
+    assert store.read("t").count() == 4
+
+
+def test_no_filter_parses_documents_again(spark, odd):
+    for job in (order_jobs.daily_store_sales, order_jobs.sku_daily_units, kpi_jobs.latest_per_day):
+        plan = job(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Filter" in line and "parse_json" in line]
 
 
 def test_failed_backfill_keeps_current_tables(spark, odd):
@@ -96,7 +149,7 @@ def test_failed_backfill_keeps_current_tables(spark, odd):
     assert passed is False and verdicts == {"forced": False}
     assert p.store.current_path("staging") == current
     assert p.store.current_path("processed") is None
-    assert p.feed.release_log.read().count() == 0
+    assert p.feed.released_runs().count() == 0 and p.feed.pending().count() > 0
     candidate2, passed2, _ = p.backfill(lambda cur, cand: {"ok": True})
     assert passed2 is True
     assert_same_rows(p.staging().collect(), candidate2.collect())
