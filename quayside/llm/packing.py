@@ -24,7 +24,7 @@ FORCED_EVERY = 128
 SEQUENCES_AT_ONCE = 256
 
 
-def possible_cuts(ids: np.ndarray, doc_ends: np.ndarray, sentence_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def possible_cuts(ids: np.ndarray, doc_ends: np.ndarray, sentence_end: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions at which a sequence may end, and the penalty of each."""
     penalty = np.full(len(ids) + 1, -1, np.int64)
     penalty[1:][sentence_end[ids]] = SENTENCE_CUT
@@ -32,7 +32,8 @@ def possible_cuts(ids: np.ndarray, doc_ends: np.ndarray, sentence_end: np.ndarra
     penalty[doc_ends] = 0
     places = np.flatnonzero(penalty >= 0)
     gaps = np.diff(places)
-    forced = [np.arange(a + FORCED_EVERY, a + gap, FORCED_EVERY) for a, gap in zip(places[:-1][gaps > FORCED_EVERY].tolist(), gaps[gaps > FORCED_EVERY].tolist())]
+    every = min(FORCED_EVERY, length)
+    forced = [np.arange(a + every, a + gap, every) for a, gap in zip(places[:-1][gaps > every].tolist(), gaps[gaps > every].tolist())]
     if forced:
         penalty[np.concatenate(forced)] = FORCED_CUT
         places = np.flatnonzero(penalty >= 0)
@@ -83,7 +84,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
 
         def emit(everything: bool) -> pa.RecordBatch:
             nonlocal ids, keys, starts, sizes, sequence
-            places, penalties = possible_cuts(ids, starts + sizes, sentence_end)
+            places, penalties = possible_cuts(ids, starts + sizes, sentence_end, length)
             cuts = np.array(cheapest_cuts(places.tolist(), penalties.tolist(), length))
             if not everything:
                 cuts = cuts[:-2]  # the last cuts depend on what follows
