@@ -12,7 +12,6 @@ so a large group of copies costs one comparison a member and not one a pair.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -131,6 +130,11 @@ def confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFram
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").where(alike("set_a", "set_b")).select("a", "b")
 
 
+def close_in_size(a: str, b: str, least_percent: int) -> Column:
+    """Whether two sets of these sizes can share ``least_percent`` of their union: the smaller one bounds what they share."""
+    return 100 * F.least(a, b) >= least_percent * F.greatest(a, b)
+
+
 def similar_classes(documents: DataFrame, folder: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """The sketches, and the classes of equal sets with their ``component``, both written to ``folder``.
 
@@ -154,24 +158,32 @@ def similar_classes(documents: DataFrame, folder: str, settings: Settings) -> tu
     grouped = written(firsts.join(shared, "node").select("row", "node", "leader"), "grouped")
     active = written(grouped.groupBy("row").count().where(F.col("count") >= settings.least_shared).select("row"), "active")
     marks = active.groupBy(F.bitmap_bucket_number("row").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("row")).alias("marks"))
-    sets = written(marked(sketches.select("row", "tokens", "shingles"), written(marks, "marks")), "sets")
-    tokens = sets.select("row", "tokens")
+    sets = written(marked(sketches.select("row", "n_shingles", "tokens", "shingles"), written(marks, "marks")), "sets")
+    tokens = sets.select("row", "n_shingles", "tokens")
 
     def look_alike(pairs: DataFrame) -> DataFrame:
         """Pairs whose minwise tokens agree often enough to be worth the full comparison."""
-        side = lambda name: tokens.select(F.col("row").alias(name), F.col("tokens").alias(f"tokens_{name}"))
-        return pairs.join(side("a"), "a").join(side("b"), "b").withColumn("agreeing", agreeing("tokens_a", "tokens_b")).where(F.col("agreeing") >= settings.least_agreeing)
+        side = lambda name: tokens.select(F.col("row").alias(name), F.col("n_shingles").alias(f"size_{name}"), F.col("tokens").alias(f"tokens_{name}"))
+        both = pairs.join(side("a"), "a").join(side("b"), "b").where(close_in_size("size_a", "size_b", settings.least_percent))
+        return both.withColumn("agreeing", agreeing("tokens_a", "tokens_b")).where(F.col("agreeing") >= settings.least_agreeing)
 
     # Each class against the smallest class of its nodes; the most similar of them is enough to connect a group.
     to_leader = grouped.where("row <> leader").select(F.col("row").alias("a"), F.col("leader").alias("b")).distinct()
     nearest = look_alike(to_leader).groupBy("a").agg(F.max(F.struct("agreeing", "b")).alias("best")).select("a", "best.b")
-    links = [written(confirmed(written(nearest, "leaders"), sets, settings.least_percent), "leader-links")]
-    group = lambda found, name: connected_components(functools.reduce(DataFrame.unionByName, found), f"{folder}/{name}")
+
+    def connected(placed: DataFrame, links: DataFrame, name: str) -> DataFrame:
+        """The rows of ``placed`` with the components that ``links`` merge; only components that gained a link are worked on."""
+        if not links.take(1):
+            return placed
+        end = lambda side: placed.select(F.col("row").alias(side), F.col("component").alias(f"component_{side}"))
+        merged = links.join(end("a"), "a").join(end("b"), "b").select(F.col("component_a").alias("a"), F.col("component_b").alias("b")).distinct()
+        moved = connected_components(merged, f"{folder}/components-{name}").select(F.col("node").alias("component"), F.col("component").alias("merged"))
+        return written(placed.join(moved, "component", "left").withColumn("component", F.coalesce("merged", "component")).drop("merged"), f"placed-{name}")
 
     # What is not connected yet goes down the trees.
-    components = group(links, "components-0").withColumnRenamed("node", "row")
-    placed = written(tokens.join(components, "row", "left").select("row", "tokens", F.coalesce("component", "row").alias("component")), "placed")
-    members = placed.select("row", "component", F.explode(F.array(*first)).alias("at")).select("row", "component", "at.tree", F.xxhash64("at").alias("node"))
+    links = written(confirmed(written(nearest, "leaders"), sets, settings.least_percent), "leader-links")
+    placed = connected(tokens.withColumn("component", F.col("row")), links, "leaders")
+    members = placed.select("row", "n_shingles", "component", F.explode(F.array(*first)).alias("at")).select("row", "n_shingles", "component", "at.tree", F.xxhash64("at").alias("node"))
     for level in range(settings.levels):
         members = written(members, f"members-{level}")
         parts = members.groupBy("node", "component").agg(F.count("*").alias("n"))
@@ -182,19 +194,18 @@ def similar_classes(documents: DataFrame, folder: str, settings: Settings) -> tu
         inside = written(members.join(nodes, "node"), f"inside-{level}")
         # Members of a large node meet in random fours before they branch: enough to connect a dense group.
         four = F.pmod(F.xxhash64("row", F.lit(level)), F.ceil(F.col("n") / 4))
-        compared = inside.select("row", "component", "largest", F.when(F.col("small"), F.col("node")).otherwise(F.xxhash64("node", four)).alias("cell"))
-        left = compared.where("component <> largest").select("cell", F.col("row").alias("x"), F.col("component").alias("component_x"))
-        pairs = left.join(compared, "cell").where("component <> component_x").select(F.least("x", "row").alias("a"), F.greatest("x", "row").alias("b")).distinct()
+        compared = inside.select("row", "n_shingles", "component", "largest", F.when(F.col("small"), F.col("node")).otherwise(F.xxhash64("node", four)).alias("cell"))
+        left = compared.where("component <> largest").select("cell", F.col("row").alias("x"), F.col("n_shingles").alias("size_x"), F.col("component").alias("component_x"))
+        differ = (F.col("component") != F.col("component_x")) & close_in_size("size_x", "n_shingles", settings.least_percent)
+        pairs = left.join(compared, "cell").where(differ).select(F.least("x", "row").alias("a"), F.greatest("x", "row").alias("b")).distinct()
         alike = written(look_alike(pairs).select("a", "b"), f"pairs-{level}")
-        links.append(written(confirmed(alike, sets, settings.least_percent), f"links-{level}"))
-        components = group(links, f"components-{level + 1}").withColumnRenamed("node", "row")
+        placed = connected(placed, written(confirmed(alike, sets, settings.least_percent), f"links-{level}"), str(level))
         members = inside.where("not small").select("row", "tree", "node")
         if not members.take(1):
             break
-        placed = written(tokens.join(components, "row", "left").select("row", "tokens", F.coalesce("component", "row").alias("component")), f"placed-{level + 1}")
         token = F.col("tokens")[(F.col("tree") + 5 * (level + 1)) % settings.tokens]
-        members = members.join(placed, "row").select("row", "component", "tree", F.xxhash64("node", token).alias("node"))
-    return sketches, written(classes.join(components, "row", "left").withColumn("component", F.coalesce("component", "row")), "class-components")
+        members = members.join(placed, "row").select("row", "n_shingles", "component", "tree", F.xxhash64("node", token).alias("node"))
+    return sketches, written(classes.join(placed.select("row", "component"), "row", "left").withColumn("component", F.coalesce("component", "row")), "class-components")
 
 
 def near_duplicates(documents: DataFrame, folder: str, settings: Settings = Settings()) -> DataFrame:
