@@ -189,7 +189,7 @@ def delete_by_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.delete_by_keys(_staging(spark, tables_dir), pending_batch(spark, tables_dir), kpi.STAGING_KEY)
 
 
-def replace_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replace_by_key(spark: SparkSession, tables_dir: str, full: bool = False) -> DataFrame:
     staging = _staging(spark, tables_dir).select(*kpi.STAGING_COLUMNS)
     out = keyed.replace_by_key(staging, pending_batch(spark, tables_dir), kpi.STAGING_KEY)
-    return out.select(*kpi.TYPED_COLUMNS)
+    return out if full else out.select(*kpi.TYPED_COLUMNS)
