@@ -35,7 +35,9 @@ class Settings:
     With 12 trees, a pair at a similarity of 0.8 shares fewer than ``least_shared`` first tokens in
     6 of 100,000 cases, and its ``tokens`` agree in fewer than ``least_agreeing`` in 1 of 100,000.
     A node is compared exhaustively once that takes at most ``node_size`` comparisons a member,
-    and in any case after ``levels`` tokens.
+    and in any case after ``levels`` tokens. Below a large first node, a tree goes on as ``boughs``
+    trees: each keeps a pair at 0.8 together down to the last of 9 levels in 17 % of cases, so 12
+    trees with one bough would miss a fifth of such pairs, and with 4 they miss 2 in 1,000.
     """
 
     shingle_words: int = 5
@@ -46,6 +48,7 @@ class Settings:
     least_agreeing: int = 26
     node_size: int = 64
     levels: int = 9
+    boughs: int = 4
 
 
 def sketch(documents: DataFrame, settings: Settings) -> DataFrame:
@@ -103,6 +106,29 @@ def agreeing(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda total, x: total + x)
 
 
+def further_tokens(sets: DataFrame, settings: Settings) -> DataFrame:
+    """For each row the minwise tokens by which trees branch below their first: ``levels - 1`` for each bough, all by hash functions of their own."""
+    n = settings.trees * settings.boughs * (settings.levels - 1)
+
+    @F.pandas_udf("array<int>")
+    def tokens(sets_: pd.Series) -> pd.Series:
+        odd = mixed(np.arange(settings.tokens + 1, settings.tokens + n + 1, dtype=np.uint64)) | np.uint64(1)
+
+        def one(data: bytes) -> np.ndarray:
+            hashes, least = np.frombuffer(data, "<u4").astype(np.uint64)[:, None], np.full(n, 0xFFFFFFFF, np.uint64)
+            for at in range(0, len(hashes), 1024):
+                np.minimum(least, ((hashes[at : at + 1024] ^ odd >> np.uint64(3)) * odd >> np.uint64(32)).min(0), out=least)
+            return least.astype(np.uint32).view(np.int32)
+        return sets_.map(one)
+
+    return sets.select("row", tokens("shingles").alias("further"))
+
+
+def bitmaps(rows: DataFrame) -> DataFrame:
+    """The numbers of ``rows`` as bitmaps for :func:`marked`."""
+    return rows.groupBy(F.bitmap_bucket_number("row").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("row")).alias("marks"))
+
+
 def marked(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """The ``rows`` whose number is set in the bitmaps ``marks``.
 
@@ -157,8 +183,7 @@ def similar_classes(documents: DataFrame, folder: str, settings: Settings) -> tu
     shared = written(firsts.groupBy("node").agg(F.count("*").alias("n"), F.min("row").alias("leader")).where("n > 1"), "shared")
     grouped = written(firsts.join(shared, "node").select("row", "node", "leader"), "grouped")
     active = written(grouped.groupBy("row").count().where(F.col("count") >= settings.least_shared).select("row"), "active")
-    marks = active.groupBy(F.bitmap_bucket_number("row").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("row")).alias("marks"))
-    sets = written(marked(sketches.select("row", "n_shingles", "tokens", "shingles"), written(marks, "marks")), "sets")
+    sets = written(marked(sketches.select("row", "n_shingles", "tokens", "shingles"), written(bitmaps(active), "marks")), "sets")
     tokens = sets.select("row", "n_shingles", "tokens")
 
     def look_alike(pairs: DataFrame) -> DataFrame:
@@ -203,8 +228,13 @@ def similar_classes(documents: DataFrame, folder: str, settings: Settings) -> tu
         members = inside.where("not small").select("row", "tree", "node")
         if not members.take(1):
             break
-        token = F.col("tokens")[(F.col("tree") + 5 * (level + 1)) % settings.tokens]
-        members = members.join(placed, "row").select("row", "n_shingles", "component", "tree", F.xxhash64("node", token).alias("node"))
+        if level == 0:
+            large = written(bitmaps(members), "large")
+            placed = written(placed.drop("tokens").join(further_tokens(marked(sets.select("row", "shingles"), large), settings), "row", "left"), "placed-further")
+            boughs = F.explode(F.sequence(F.col("tree") * settings.boughs, (F.col("tree") + 1) * settings.boughs - 1))
+            members = members.select("row", boughs.alias("tree"), "node")
+        token = F.col("further")[F.col("tree") * (settings.levels - 1) + level]
+        members = members.join(placed, "row").select("row", "n_shingles", "component", "tree", F.xxhash64("node", "tree", token).alias("node"))
     return sketches, written(classes.join(placed.select("row", "component"), "row", "left").withColumn("component", F.coalesce("component", "row")), "class-components")
 
 

@@ -176,6 +176,24 @@ def test_groups_equal_exhaustive_comparison(spark, odd_rows):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group))
 
 
+def test_similar_pairs_stay_together_down_to_the_last_level(spark):
+    """In a large family of texts, nodes stay large; pairs at little above 0.8 must keep a common path through all levels."""
+    rng, template, texts = random.Random(6), words_of(250, 7), []
+    for pair in range(400):
+        first = template + words_of(50, 1000 + pair)
+        second = list(first)
+        for place in rng.sample(range(2, 298, 6), 6):
+            second[place] = f"changed{pair}"
+        texts += [" ".join(first), " ".join(second)]
+    settings = near_duplicates.Settings()
+    sketches = near_duplicates.sketch(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), settings)
+    rows = sketches.join(near_duplicates.further_tokens(sketches, settings), "row").orderBy("doc_id").select("tokens", "further").collect()
+    first = np.array([r["tokens"][: settings.trees] for r in rows])
+    further = np.array([r["further"] for r in rows]).reshape(len(rows), settings.trees, settings.boughs, settings.levels - 1)
+    together = (first[::2] == first[1::2]) & (further[::2] == further[1::2]).all(3).any(2)
+    assert together.any(1).mean() > 0.98
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     folder = new_run_folder(spark, "test-empty")
