@@ -3,7 +3,7 @@
 Every piece of text hangs on a path of tags from the root. Paths of an article carry long,
 punctuated text; paths of menus and notices carry short pieces. Ratios of text to pieces are
 smoothed along the page and fused over paths that share a parent. Those above a threshold tell which
-element holds the article, and its blocks are the page's text.
+elements hold the article, and their blocks and those between them are the page's text.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ LEFT_OUT_NAMES = frozenset(
     "menu menubar modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted promotion related replies reply responses search share sharing "
     "sidebar social sponsor sponsored subscribe subscription toolbar widget widgets".split())
 ARTICLES = frozenset(("article", "main"))
+WHOLE_PAGE = frozenset(("", "html", "body"))
 HOLDERS = frozenset("article main section div td body html".split())
 CLOSES_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 SAME_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -135,8 +136,9 @@ def path_scores(paths: list[str], texts: list[str]) -> np.ndarray:
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, one a line; empty for a null, empty or textless page.
 
-    Blocks that score at least the page's mean less one deviation vote, by length, for the
-    element that holds them. The winner's whole text is kept, short blocks and headings too.
+    Blocks that score at least the page's mean less one deviation are kept, with the whole text of
+    the elements that hold them, short blocks and headings too, and all that stands between them.
+    The page itself counts as such an element only if it holds the most text.
     """
     blocks = [(b, text) for b in parse_blocks(page or "") if (text := b.text())]
     if not blocks:
@@ -155,7 +157,9 @@ def main_text(page: str | None) -> str:
             if sum(n for e, n in votes.items() if wider in ancestors(e)) > 1.5 * votes[best]:
                 best = wider
                 break
-    return "\n".join(text for block, text in blocks if best in ancestors(block.element))
+    holders = {best, *(e for e in votes if e.tag not in WHOLE_PAGE)}
+    kept = [i for i, (block, _) in enumerate(blocks) if chosen[i] or not holders.isdisjoint(ancestors(block.element))]
+    return "\n".join(text for _, text in blocks[kept[0] : kept[-1] + 1])
 
 
 def ancestors(element: Element | None) -> Iterator[Element]:

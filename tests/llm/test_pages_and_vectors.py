@@ -30,6 +30,14 @@ def test_main_text():
     assert main_text("<article>" + "<p>a b, c.</p>" * 5000).count("\n") == 4999
 
 
+def test_main_text_in_several_elements():
+    long, short = "Some words, and more. " * 32, "Other words, and more. " * 13
+    wanted = f"{long.strip()}\nPart two\n{short.strip()}"
+    menu = "<nav><a>Menu</a></nav>"
+    assert main_text(f"<body>{menu}<div><p>{long}</p></div><h2>Part two</h2>{menu}<div><p>{short}</p></div><footer>Foot</footer>") == wanted
+    assert main_text(f"<body>{menu}<article><p>{long}</p></article><h2>Part two</h2><article><p>{short}</p></article><aside>Side</aside>") == wanted
+
+
 def test_search_equals_all_products(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, rng.normal(size=8).tolist()) for i in range(300)] + [(i, [0.5] * 8) for i in range(300, 340)]
