@@ -3,6 +3,7 @@
 An item may differ from its quotation by a share of its words. Cut into one piece more than
 that error budget, at least one piece must stand unchanged in the document, so exact piece hits
 find every candidate. Myers' bit-parallel algorithm then measures the edit distance there.
+Short items must be quoted word for word. In scripts without spaces, each character is a word.
 """
 
 from __future__ import annotations
@@ -52,10 +53,10 @@ class Benchmark:
         pieces: dict[int, list[tuple[int, int, int]]] = {}
         for item_id, text in zip(item_ids, texts):
             data = np.frombuffer(text.encode(), np.uint8)
-            found = word_hashes(self.hasher, data, np.array([len(data)]), LETTERS_AND_DIGITS)[0]
-            if len(found) < least_words:
+            found = word_hashes(self.hasher, data, np.array([len(data)]), LETTERS_AND_DIGITS, cut_unspaced=True)[0]
+            if not len(found):
                 continue
-            most = int(len(found) * error_share)
+            most = int(len(found) * error_share) if len(found) >= least_words else 0
             cuts = np.linspace(0, len(found), most + 2).astype(int)
             for a, b in zip(cuts[:-1], cuts[1:]):
                 pieces.setdefault(int(b - a), []).append((int(self._grams(found[a:b], int(b - a))[0]), len(self.items), int(a)))
@@ -78,7 +79,7 @@ class Benchmark:
 
     def matches(self, data: np.ndarray, text_ends: np.ndarray) -> list[tuple[int, int, int, int]]:
         """Text, item id, first word and edit distance of each item's best place in each of the adjoining texts."""
-        words, word_ends = word_hashes(self.hasher, data, text_ends, LETTERS_AND_DIGITS)
+        words, word_ends = word_hashes(self.hasher, data, text_ends, LETTERS_AND_DIGITS, cut_unspaced=True)
         windows: dict[tuple[int, int], set[int]] = {}
         for size, (keys, where, seen) in self.pieces.items():
             grams = self._grams(words, size) if len(words) >= size else np.zeros(0, np.uint64)
@@ -123,7 +124,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, error_share: float = 0.2
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``; other columns are
     ignored. At most ``error_share`` of an item's words may be replaced, added or missing. Items of
-    fewer than ``least_words`` words prove nothing and are left out. Null and empty texts match
+    fewer than ``least_words`` words match only word for word. Null texts and those without words match
     nothing; repeated rows each match. A benchmark larger than ``block_bytes`` takes several passes.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

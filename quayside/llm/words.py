@@ -70,25 +70,47 @@ LETTERS_AND_DIGITS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 
 
-def word_spans(data: np.ndarray, text_ends: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+#: Scripts written without spaces between words (Thai, Lao, Tibetan, Burmese, Khmer, Tai, kana, bopomofo, Chinese characters), and punctuation used with them.
+UNSPACED = [(0x0E00, 0x0EFF), (0x0F00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x3005, 0x3007), (0x3021, 0x302F), (0x3031, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)]
+UNSPACED_MARKS = [(0x200B, 0x200B), (0x3000, 0x3004), (0x3008, 0x3020), (0x3030, 0x3030), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)]
+
+
+def unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each character of the scripts ``UNSPACED``, and the place of each byte of ``UNSPACED_MARKS``."""
+    lead = np.flatnonzero(data >= 0xE0)  # all of them take three bytes or four
+    size = np.where(data[lead] >= 0xF0, 4, 3)
+    code = data[lead].astype(np.int64) & np.where(size == 4, 7, 15)
+    for i in range(1, 4):
+        code = np.where(i < size, code << 6 | data[np.minimum(lead + i, len(data) - 1)] & 63, code)
+    within = lambda ranges: np.searchsorted(np.array(ranges).ravel() + [0, 1] * len(ranges), code, "right") % 2 == 1
+    script, marks = within(UNSPACED), lead[within(UNSPACED_MARKS)]
+    return lead[script], (lead + size)[script], np.concatenate([marks, marks + 1, marks + 2])
+
+
+def word_spans(data: np.ndarray, text_ends: np.ndarray, in_word: np.ndarray, cut_unspaced: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Adjoining texts with A to Z in lower case, start and end of each word, and the number of words up to each text's end.
 
-    Words are runs of the bytes that ``in_word`` marks.
+    Words are runs of the bytes that ``in_word`` marks. With ``cut_unspaced``, each character of a
+    script without spaces is a word, and that script's punctuation is none.
     """
     folded = _FOLD[data]
     inside = np.concatenate([[False], in_word[folded], [False]])
-    before = np.concatenate([[0], text_ends[:-1]])
+    before, after = np.concatenate([[0], text_ends[:-1]]), text_ends
+    if cut_unspaced:
+        first, last, marks = unspaced(data)
+        inside[marks + 1] = False
+        before, after = np.concatenate([before, first, last]), np.concatenate([after, first, last])
     starts = inside[1:] & ~inside[:-1]
     starts[before[before < len(data)]] |= inside[1:][before[before < len(data)]]
     ends = inside[:-1] & ~inside[1:]
-    ends[text_ends] |= inside[text_ends]
+    ends[after] |= inside[after]
     first, last = np.flatnonzero(starts[:-1]), np.flatnonzero(ends)
     return folded, first, last, np.searchsorted(first, text_ends, "left")
 
 
-def word_hashes(hasher: Hasher, data: np.ndarray, text_ends: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(hasher: Hasher, data: np.ndarray, text_ends: np.ndarray, in_word: np.ndarray, cut_unspaced: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of :func:`word_spans`, and the number of words up to each text's end."""
-    folded, first, last, word_ends = word_spans(data, text_ends, in_word)
+    folded, first, last, word_ends = word_spans(data, text_ends, in_word, cut_unspaced)
     return hasher.ranges(folded, first, last), word_ends
 
 

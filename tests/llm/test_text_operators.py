@@ -12,6 +12,7 @@ import pytest
 
 from quayside.llm import decontamination, licences, near_duplicates, packing, repair, shuffling, token_store, toxicity
 from quayside.llm.tokens import default_tokenizer, tokenizer
+from quayside.llm.words import text_bytes
 from quayside.session import new_run_folder
 
 SCHEMA = "doc_id long, text string, bucket int, record string, tokens string"  # the last three clash with names that operators use
@@ -127,6 +128,14 @@ def test_quotes_with_edits_are_found(spark):
     assert decontamination.find_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_items_are_found():
+    items = ["Who wrote Hamlet?", "水的化学式是什么?请写出答案。", "น้ำเดือดที่กี่องศา", "?!", "日本"]
+    texts = ["Asked who wrote Hamlet, he left.", "Who wrote the Hamlet?", "问题:水的化学式是什么,请写下答案。好", "ถามว่าน้ำเดือดที่กี่องศาครับ", "", "?!", "在日本x"]
+    benchmark = decontamination.Benchmark(list(range(5)), items, 0.2, 8)
+    _, data, ends = next(text_bytes(pa.array(texts)))
+    assert sorted(benchmark.matches(data, ends)) == [(0, 0, 1, 0), (2, 1, 2, 1), (3, 2, 6, 0), (6, 4, 1, 0)]
+
+
 def test_severity_on_held_out_texts():
     rng = random.Random(2)
     common, bad = words_of(300, 5), [f"slur{i:02d}" for i in range(12)]  # stand-ins for offensive words
