@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quayside.llm import decontamination, extraction, licences, near_duplicates, packing, shuffling, token_store, toxicity, vector_approximation, warc
+from quayside.llm import alignment, decontamination, extraction, licences, near_duplicates, packing, shuffling, token_store, toxicity, vector_approximation, warc
 from quayside.llm.tokens import default_tokenizer
 from quayside.session import new_run_folder
 
@@ -80,3 +82,10 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicates among all documents: four-word shingles, a similarity of 0.8 or more."""
     settings = near_duplicates.Settings(shingle_words=4)
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), new_run_folder(spark, "document-groups"), settings)
+
+
+def tokenizer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level vocabulary and a model of word pieces cut all documents, and how usual their shared ends are."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    found = alignment.align_tokenizers(_table(spark, tables_dir, "documents"), *paths, new_run_folder(spark, "tokenizer-agreement"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
