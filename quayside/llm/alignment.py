@@ -5,8 +5,8 @@ intersection: for each end of the shorter list, steps of doubling length through
 then a binary search within the last step. Shared ends cut the tokens of a text into groups, and
 the differences between their ranks say how many tokens of each side a group holds.
 
-Neither tokenizer joins a space to the word before it, so a text is aligned word by word and each
-distinct word only once per worker.
+Neither tokenizer joins a space to the word before it, so each distinct word is encoded only once
+per worker, and all texts of a batch are aligned at once.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,22 +27,29 @@ from quayside.llm.words import Hasher, text_bytes
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 
 
-def shared_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Ranks in ``a`` and in ``b`` of every number that both rising lists hold."""
-    short, long = (a, b) if len(a) <= len(b) else (b, a)
-    found, low = [], 0
-    for rank, end in enumerate(short):
-        step = 1
-        while low + step < len(long) and long[low + step] <= end:
-            low += step
-            step *= 2
-        high = min(low + step, len(long))
-        while high - low > 1:
-            middle = (low + high) // 2
-            low, high = (middle, high) if long[middle] <= end else (low, middle)
-        if low < len(long) and long[low] == end:
-            found.append((rank, low))
-    return found if short is a else [(j, i) for i, j in found]
+def gallop(short: np.ndarray, long: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks in ``short`` and in ``long`` of every number that both rising lists hold.
+
+    The search for each number of ``short`` begins at its rank ``low`` in ``long``, where no greater number may stand before.
+    """
+    if not len(long):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    low, step, last = low.copy(), 1, len(long) - 1
+    going = np.arange(len(short))
+    reach = np.ones(len(short), np.int64)
+    while len(going):
+        ahead = low[going] + step
+        going = going[(ahead <= last) & (long[np.minimum(ahead, last)] <= short[going])]
+        low[going] += step
+        step *= 2
+        reach[going] = step
+    high = np.minimum(low + reach, last + 1)
+    while len(open_ := np.flatnonzero(high - low > 1)):
+        middle = (low[open_] + high[open_]) // 2
+        below = long[middle] <= short[open_]
+        low[open_[below]], high[open_[~below]] = middle[below], middle[~below]
+    found = np.flatnonzero(long[np.minimum(low, last)] == short)
+    return found, low[found]
 
 
 def byte_level_letters() -> dict[str, int]:
@@ -52,6 +59,15 @@ def byte_level_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def spread(parts: list[bytes], place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of ``parts[place]`` one after another, and how many each of them has."""
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+    counts = sizes[place]
+    behind = np.cumsum(counts)
+    take = np.repeat((np.cumsum(sizes) - sizes)[place] - (behind - counts), counts) + np.arange(counts.sum())
+    return np.frombuffer(b"".join(parts), np.int32)[take].astype(np.int64), counts
+
+
 class Aligner:
     """Aligns a byte-level vocabulary of the ``tokenizers`` library (A) with a ``sentencepiece`` model (B).
 
@@ -66,32 +82,41 @@ class Aligner:
         self.a, self.b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
         self.a.encode_special_tokens = True  # the special tokens' strings are plain text here
         letters = byte_level_letters()
-        self.bytes_a = {i: bytes(letters[c] for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items() if all(c in letters for c in token)}
-        pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
-        self.bytes_b = {i: bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces}
-        self.size_b, self.space = len(pieces), [self.b.piece_to_id("▁")]
-        self.link_type = link_type(self.a.get_vocab_size() * self.size_b)
+        self.bytes_a = [b""] * self.a.get_vocab_size()
+        for token, i in self.a.get_vocab(with_added_tokens=False).items():
+            self.bytes_a[i] = bytes(letters.get(c, 0) for c in token)
+        self.size_b, self.space = self.b.get_piece_size(), [self.b.piece_to_id("▁")]
+        pieces = map(self.b.id_to_piece, range(self.size_b))
+        self.bytes_b = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.lengths = [np.fromiter(map(len, table), np.int64, len(table)) for table in (self.bytes_a, self.bytes_b)]
+        # How each id is written within a group and at the end of its side.
+        self.written = [f"{i}{mark}" for size, marks in ((len(self.bytes_a), ",|"), (self.size_b, ",;")) for i in range(size) for mark in marks]
+        self.link_type = link_type(len(self.bytes_a) * self.size_b)
         self.cache_words, self.hasher = cache_words, Hasher()
-        self.cache: dict[int, tuple[int, int, int, str, bytes]] = {}
+        self.cache: dict[int, tuple[bytes, bytes]] = {}
+
+    def learn(self, keys: list[int], words: list[bytes]) -> None:
+        """Keep the ids of both sides for each word; none if the tokens of either don't spell it."""
+        encoded = self.a.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+        pieces = self.b.encode([word[1:].decode() for word in words], num_threads=1)  # it adds the space again
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        sides, spelt = [], np.ones(len(words), bool)
+        for ids, table, lengths in (([e.ids for e in encoded], self.bytes_a, self.lengths[0]), ([b or self.space for b in pieces], self.bytes_b, self.lengths[1])):
+            flat = np.fromiter(chain.from_iterable(ids), np.int32)
+            ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
+            behind = np.cumsum(lengths[flat])[ends - 1]
+            if (behind != np.cumsum(sizes)).any() or b"".join(map(table.__getitem__, flat.tolist())) != b"".join(words):
+                spelt &= [b"".join([table[i] for i in own]) == word for own, word in zip(ids, words)]
+            raw, cuts = flat.tobytes(), (ends * 4).tolist()
+            sides.append([raw[i:j] for i, j in zip([0, *cuts], cuts)])
+        for key, a, b, good in zip(keys, *sides, spelt.tolist()):
+            self.cache[key] = (a, b) if good else (b"", b"")
 
-    def align(self, text: bytes, a: list[int], b: list[int]) -> tuple[int, int, int, str, bytes]:
-        """Numbers of tokens of A, of B and of groups, the groups as text, and an id pair for each group's end.
+    def aligned(self, column: pa.Array) -> Iterator[tuple[int, int, int, str, bytes]]:
+        """For each text its tokens of A and of B, its groups, these as text, and the id pair at each group's end.
 
-        A text that its tokens don't spell has -1 groups.
+        All texts must begin with a space or be empty.
         """
-        spelt_a, spelt_b = ([table.get(i, b"") for i in ids] for table, ids in ((self.bytes_a, a), (self.bytes_b, b)))
-        if b"".join(spelt_a) != text or b"".join(spelt_b) != text:
-            return 0, 0, -1, "", b""
-        shared = shared_ends(list(accumulate(map(len, spelt_a))), list(accumulate(map(len, spelt_b))))
-        groups, i, j = [], 0, 0
-        for to_i, to_j in shared:
-            groups.append(",".join(map(str, a[i : to_i + 1])) + "|" + ",".join(map(str, b[j : to_j + 1])))
-            i, j = to_i + 1, to_j + 1
-        links = np.array([a[i] * self.size_b + b[j] for i, j in shared], self.link_type)
-        return len(a), len(b), len(groups), ";".join(groups), links.tobytes()
-
-    def aligned(self, column: pa.Array) -> Iterator[tuple[int, int, int, str, bytes]]:
-        """The alignment of each text; all must begin with a space or be empty."""
         for _, data, text_ends in text_bytes(column):
             if not len(data):
                 yield from [(0, 0, 0, "", b"")] * len(text_ends)
@@ -102,20 +127,41 @@ class Aligner:
             distinct, first, place = np.unique(self.hasher.ranges(data, starts, ends), return_index=True, return_inverse=True)
             keys = distinct.tolist()
             new = [k for k, key in enumerate(keys) if key not in self.cache]
-            words = [data[starts[at] : ends[at]].tobytes() for at in first[new]]
-            ids_a = self.a.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-            ids_b = self.b.encode([word[1:].decode() for word in words], num_threads=1)  # it adds the space again
-            for k, word, a, b in zip(new, words, ids_a, ids_b):
-                self.cache[keys[k]] = self.align(word, a.ids, b or self.space)  # but not to nothing
+            if new:
+                text = data.tobytes()
+                self.learn([keys[k] for k in new], [text[i:j] for i, j in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
             found = [self.cache[key] for key in keys]
             if len(self.cache) > self.cache_words:
                 self.cache = dict(zip(keys, found))
-            place, last = place.tolist(), 0
-            for end in np.searchsorted(starts, text_ends, "left").tolist():
-                parts = [found[k] for k in place[last:end]]
-                last = end
-                n_a, n_b, n_groups, groups, links = zip(*parts) if parts else ((), (), (), (), ())
-                yield (sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links)) if -1 not in n_groups else (0, 0, 0, "", b"")
+            yield from self._texts([a for a, _ in found], [b for _, b in found], place, np.searchsorted(starts, text_ends, "left"))
+
+    def _texts(self, ids_a: list[bytes], ids_b: list[bytes], place: np.ndarray, last_word: np.ndarray) -> Iterator[tuple[int, int, int, str, bytes]]:
+        (a, in_a), (b, in_b) = spread(ids_a, place), spread(ids_b, place)
+        end_a, end_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
+        words_a, words_b = np.cumsum(in_a), np.cumsum(in_b)
+        # Words end together, so the search for a token begins with its word.
+        if len(a) <= len(b):
+            rank_a, rank_b = gallop(end_a, end_b, np.repeat(words_b - in_b, in_a))
+        else:
+            rank_b, rank_a = gallop(end_b, end_a, np.repeat(words_a - in_a, in_b))
+        links = a[rank_a] * self.size_b + b[rank_b]
+        size_a, size_b = np.diff(rank_a, prepend=-1), np.diff(rank_b, prepend=-1)  # tokens of each group
+        marks = np.empty(len(a) + len(b), np.int64)
+        last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        last_a[rank_a], last_b[rank_b] = 1, 1
+        marks[np.arange(len(a)) + np.repeat(rank_b + 1 - size_b, size_a)] = a * 2 + last_a
+        marks[np.arange(len(b)) + np.repeat(rank_a + 1, size_b)] = (b + len(self.bytes_a)) * 2 + last_b
+        unspelt = np.append(0, np.cumsum(in_a == 0))
+        until_a, until_b = np.append(0, words_a)[last_word], np.append(0, words_b)[last_word]
+        until = zip(last_word.tolist(), until_a.tolist(), until_b.tolist(), np.searchsorted(rank_a, until_a, "left").tolist())
+        word = i = j = group = 0
+        for next_word, next_i, next_j, next_group in until:
+            if unspelt[next_word] > unspelt[word]:
+                yield 0, 0, 0, "", b""
+            else:
+                text = "".join(map(self.written.__getitem__, marks[i + j : next_i + next_j].tolist()))
+                yield next_i - i, next_j - j, next_group - group, text[:-1], links[group:next_group].astype(self.link_type).tobytes()
+            word, i, j, group = next_word, next_i, next_j, next_group
 
 
 def link_type(pairs: int) -> type:

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from quayside.llm.words import Hasher, mixed, text_bytes
 
@@ -32,7 +32,8 @@ def letter_runs(documents: DataFrame, least_letters: int = 7) -> DataFrame:
     """
     runs = F.regexp_extract_all(F.col("text").cast("string"), F.lit(f"({LETTER_RUN}{{{least_letters},}})"), F.lit(1))
     upper = "".join(map(chr, range(65, 91)))
-    return documents.select("doc_id", F.explode(runs).alias("word")).withColumn("word", F.translate("word", upper, upper.lower()))
+    ascii_only = F.char_length("word") == F.octet_length("word")
+    return documents.select("doc_id", F.explode(runs).alias("word")).withColumn("word", F.when(ascii_only, F.lower("word")).otherwise(F.translate("word", upper, upper.lower())))
 
 
 def count_words(words: DataFrame, least_letters: int = 7, least_count: int = 2) -> DataFrame:
@@ -64,23 +65,21 @@ def near_words(words: DataFrame) -> DataFrame:
     """Number of near words ``n_near`` and the smallest number among them, ``best``, for each word that has any.
 
     ``words`` holds distinct words and their numbers (``word_no``). Words are near if exactly one
-    inserted, deleted or replaced letter tells them apart.
+    inserted, deleted or replaced letter tells them apart. ``best`` is null unless smaller than the word's own number.
     """
-    of_kind = lambda test: F.transform(F.filter("members", lambda m: test(m["hole"])), lambda m: m["word_no"])
-    groups = (words.select("word_no", "word").mapInArrow(word_holes, HOLES).groupBy("prefix", "suffix")
-              .agg(F.collect_list(F.struct("word_no", "hole")).alias("members")).where(F.size("members") > 1)
-              .select("members", F.array_sort(of_kind(lambda hole: hole != BETWEEN)).alias("skipping"),
-                      # A word without one of several equal letters is counted at the first of them only.
-                      of_kind(lambda hole: hole == LETTER).alias("longer"), F.get(of_kind(lambda hole: hole == BETWEEN), F.lit(0)).alias("shorter"))
-              .select(F.explode("members").alias("m"), "skipping", "longer", "shorter"))
-    own, hole = F.col("m.word_no"), F.col("m.hole")
-    shorter = F.when(hole == LETTER, F.col("shorter"))
-    other = F.get("skipping", F.when(F.get("skipping", F.lit(0)) == own, 1).otherwise(0))
-    found = groups.select(
-        own.alias("word_no"),
-        F.when(hole == BETWEEN, F.size("longer")).otherwise(F.size("skipping") - 1 + shorter.isNotNull().cast("int")).cast("long").alias("n_near"),
-        F.when(hole == BETWEEN, F.array_min("longer")).otherwise(F.least(other, shorter)).alias("best"))
-    return found.where("n_near > 0").groupBy("word_no").agg(F.sum("n_near").alias("n_near"), F.min("best").alias("best"))
+    pair = Window.partitionBy("prefix", "suffix")
+    hole, number = F.col("hole"), F.col("word_no")
+    count = lambda test: F.count_if(test).over(pair)
+    least = lambda test: F.min(F.when(test, number)).over(pair)
+    # A word without one of several equal letters is counted at the first of them only.
+    found = words.select("word_no", "word").mapInArrow(word_holes, HOLES).select(
+        "word_no", "hole", count(hole != BETWEEN).alias("skipping"), least(hole != BETWEEN).alias("least_skipping"),
+        count(hole == LETTER).alias("longer"), least(hole == LETTER).alias("least_longer"), least(hole == BETWEEN).alias("shorter")
+    ).select(
+        "word_no",
+        F.when(hole == BETWEEN, F.col("longer")).otherwise(F.col("skipping") - 1 + ((hole == LETTER) & F.col("shorter").isNotNull()).cast("int")).alias("n_near"),
+        F.when(hole == BETWEEN, F.col("least_longer")).otherwise(F.least("least_skipping", F.when(hole == LETTER, F.col("shorter")))).alias("best"))
+    return found.where("n_near > 0").groupBy("word_no").agg(F.sum("n_near").alias("n_near"), F.min(F.when(F.col("best") < number, F.col("best"))).alias("best"))
 
 
 def spelling_forms(counts: DataFrame, folder: str, least_ratio: int = 10) -> DataFrame:

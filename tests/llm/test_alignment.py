@@ -7,6 +7,8 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
+
 from quayside.llm import alignment
 from quayside.session import new_run_folder
 
@@ -67,11 +69,7 @@ def test_no_documents(spark):
 def test_shared_ends():
     rng = random.Random(4)
     for _ in range(500):
-        a, b = (sorted(rng.sample(range(60), rng.randint(0, 50))) for _ in range(2))
-        assert shared(a, b) == [x for x in a if x in b]
-
-
-def shared(a: list[int], b: list[int]) -> list[int]:
-    ranks = alignment.shared_ends(a, b)
-    assert all(a[i] == b[j] for i, j in ranks)
-    return [a[i] for i, _ in ranks]
+        a, b = (np.array(sorted(rng.sample(range(60), rng.randint(0, 50))), np.int64) for _ in range(2))
+        low = np.array([max(0, int((b <= x).sum()) - 1 - rng.randint(0, 9)) for x in a], np.int64)
+        ranks_a, ranks_b = alignment.gallop(a, b, low)
+        assert a[ranks_a].tolist() == b[ranks_b].tolist() == sorted(set(a.tolist()) & set(b.tolist()))
