@@ -11,6 +11,7 @@ per worker, and all texts of a batch are aligned at once.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Iterator
@@ -74,7 +75,7 @@ class Aligner:
     ``cache_words`` bounds the memory of the cache, never the result.
     """
 
-    def __init__(self, path_a: str, path_b: str, cache_words: int = 300_000) -> None:
+    def __init__(self, path_a: str, path_b: str, cache_words: int = 700_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -97,6 +98,7 @@ class Aligner:
 
     def learn(self, keys: list[int], words: list[bytes]) -> None:
         """Keep the ids of both sides for each word; none if the tokens of either don't spell it."""
+        gc.disable()  # none of the many small lists here refers to another
         encoded = self.a.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
         pieces = self.b.encode([word[1:].decode() for word in words], num_threads=1)  # it adds the space again
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -111,6 +113,7 @@ class Aligner:
             sides.append([raw[i:j] for i, j in zip([0, *cuts], cuts)])
         for key, a, b, good in zip(keys, *sides, spelt.tolist()):
             self.cache[key] = (a, b) if good else (b"", b"")
+        gc.enable()
 
     def aligned(self, column: pa.Array) -> Iterator[tuple[int, int, int, str, bytes]]:
         """For each text its tokens of A and of B, its groups, these as text, and the id pair at each group's end.

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quayside.llm import alignment, decontamination, extraction, licences, near_duplicates, packing, shuffling, token_store, toxicity, vector_approximation, warc
+from quayside.llm import alignment, decontamination, extraction, language_model, licences, near_duplicates, packing, shuffling, token_store, toxicity, vector_approximation, warc
 from quayside.llm.tokens import default_tokenizer
 from quayside.session import new_run_folder
 
@@ -89,3 +89,10 @@ def tokenizer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     found = alignment.align_tokenizers(_table(spark, tables_dir, "documents"), *paths, new_run_folder(spark, "tokenizer-agreement"))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chances of all documents by a language model of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    found = language_model.score_documents(_table(spark, tables_dir, "documents"), held_out, new_run_folder(spark, "language-model"))
+    return found.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
