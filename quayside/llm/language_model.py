@@ -34,12 +34,16 @@ ONE_BY_ONE = 64
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Integers as bytes, all lowest bytes first, so that small numbers compress to their size."""
-    return np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers from 0 on as bytes, all lowest bytes first; a leading byte says how many each number takes."""
+    values = np.ascontiguousarray(values, "<i8")
+    width = (int(values.max(initial=1)).bit_length() + 7) // 8
+    return bytes([width]) + values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def unpacked(raw: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+    values = np.zeros(((len(raw) - 1) // raw[0], 8), np.uint8)
+    values[:, : raw[0]] = np.frombuffer(raw, np.uint8, offset=1).reshape(raw[0], -1).T
+    return values.view("<i8").ravel()
 
 
 def blocks_of(documents: DataFrame, held_out: Column, block_bytes: int) -> DataFrame:
@@ -179,7 +183,7 @@ def discount_of(once: int, twice: int) -> float:
 
 
 def score_documents(documents: DataFrame, held_out: Column, folder: str, sweeps: int = 3, averaged: int = 2,
-                    block_bytes: int = 1 << 23, bucket_tokens: int = 1 << 21) -> DataFrame:
+                    block_bytes: int = 1 << 22, bucket_tokens: int = 1 << 20) -> DataFrame:
     """Score all rows of ``documents`` (``doc_id``, ``text``) by a model of those for which ``held_out`` is not true.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case; the end of a text
