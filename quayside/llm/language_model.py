@@ -30,7 +30,7 @@ REPLIES = "block long, step int, bucket long, values binary, totals array<long>"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text, which no word hashes to by design
 STRENGTH = 1.0
-ONE_BY_ONE = 64
+ONE_BY_ONE = 8
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -101,8 +101,8 @@ def sliced(block: int, keys: np.ndarray, values: np.ndarray, buckets: int) -> pa
                                        pa.array([packed(values[:, i:j].ravel()) for i, j in spans])], ["bucket", "block", "keys", "values"])
 
 
-def totals(slices: DataFrame, step: int, finish: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """For every slice, what ``finish`` makes of its keys and their totals over all slices.
+def totals(slices: DataFrame, step: int, kinds: int, finish: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """For every slice, the first ``kinds`` of what ``finish`` makes of its keys and their totals over all slices.
 
     ``finish`` takes distinct keys and a row of totals for each kind of value, and returns rows of
     results. Each bucket also says once what its keys' results add up to.
@@ -115,11 +115,13 @@ def totals(slices: DataFrame, step: int, finish: Callable[[np.ndarray, np.ndarra
         distinct, place = np.unique(keys, return_inverse=True)
         sums = np.stack([np.bincount(place, row, len(distinct)).astype(np.int64) for row in values])
         results = finish(distinct, sums)
-        ends, owner = np.cumsum(sizes), np.zeros(len(keys), np.int64)
+        ends, sent = np.cumsum(sizes), results[:kinds, place]
         if step == PAIRS:  # one of the blocks that learn a pair accounts for it
             learning = np.flatnonzero(values[0] > 0)
+            owner = np.zeros(len(keys), np.int64)
             owner[learning[np.unique(place[learning], return_index=True)[1]]] = 1
-        parts = [packed(np.concatenate([results[:, place[i:j]].ravel(), owner[i:j]])) for i, j in zip(ends - sizes, ends)]
+            sent = sent * 2 + owner
+        parts = [packed(sent[:, i:j].ravel()) for i, j in zip(ends - sizes, ends)]
         sums_once = [results.sum(1).tolist()] + [None] * (len(parts) - 1)
         return pa.table([table.column("block"), pa.array([step] * len(parts), pa.int32()), table.column("bucket"), pa.array(parts), pa.array(sums_once, pa.list_(pa.int64()))],
                         ["block", "step", "bucket", "values", "totals"])
@@ -131,7 +133,7 @@ WORDS, PAIRS = 0, -1
 
 
 def reply(table: pa.Table, step: int, size: int) -> np.ndarray:
-    """All results of one step for a block's keys, in their order; the last row marks pairs that the block accounts for."""
+    """All results of one step for a block's keys, in their order; counts of pairs are doubled, plus 1 where the block accounts for the pair."""
     rows = sorted((r["bucket"], r["values"]) for r in table.select(["step", "bucket", "values"]).to_pylist() if r["step"] == step)
     parts = [unpacked(raw) for _, raw in rows]
     kinds = sum(map(len, parts)) // size
@@ -142,25 +144,24 @@ def tables(keys: np.ndarray, customers: np.ndarray, weight: np.ndarray, discount
     """Tables that ``customers`` of one word take when they sit down one by one.
 
     A customer opens a table with a chance in proportion to ``weight`` (the strength of the restaurant times the parent's
-    chance of the word) and joins the others in proportion to their number less ``discount`` for each table. From
-    ``ONE_BY_ONE`` customers on, the next one to open a table is drawn at once, by the limit of the same chances.
+    chance of the word) and joins the others in proportion to their number less ``discount`` for each table. After the
+    first ``ONE_BY_ONE`` customers they come in parties of an eighth of those seated, and a party opens as many tables as
+    is to be expected, rounded up or down by chance.
     """
     found = np.minimum(customers, 1)
-    draw = lambda rows, number: (mixed(keys[rows] + np.uint64((sweep << 32) + number)) >> np.uint64(11)).astype(float) * 2.0**-53 + 2.0**-54
     rows = np.flatnonzero(customers > 1)
-    for seated in range(1, ONE_BY_ONE):
-        found[rows] += draw(rows, seated) * (weight[rows] + seated - discount * found[rows]) < weight[rows]
-        rows = rows[customers[rows] > seated + 1]
-        if not len(rows):
-            return found
-    seated, number = np.full(len(rows), float(ONE_BY_ONE)), ONE_BY_ONE
+    keys, customers, weight, taken = keys[rows], customers[rows], weight[rows], np.ones(len(rows))
+    seated = step = 1
     while len(rows):
-        taken = discount * found[rows]
-        with np.errstate(over="ignore"):
-            seated = taken + (seated - taken) * draw(rows, number) ** (-1 / weight[rows]) + 1
-        opened = seated <= customers[rows]
-        rows, seated, number = rows[opened], seated[opened], number + 1
-        found[rows] += 1
+        party = np.minimum(max(1, seated // ONE_BY_ONE), customers - seated)
+        chance = weight / (weight + seated + (party - 1) / 2 - discount * taken)
+        draw = (mixed(keys + np.uint64((sweep << 32) + step)) >> np.uint64(11)).astype(float) * 2.0**-53
+        taken += np.minimum(np.floor(party * chance + draw), party)
+        seated, step = seated + max(1, seated // ONE_BY_ONE), step + 1
+        full = customers <= seated
+        found[rows[full]] = taken[full]
+        if full.any():
+            rows, keys, customers, weight, taken = (column[~full] for column in (rows, keys, customers, weight, taken))
     return found
 
 
@@ -195,6 +196,7 @@ def score_documents(documents: DataFrame, held_out: Column, folder: str, sweeps:
 
     def written(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
+        spark.sparkContext._jvm.System.gc()  # Spark deletes shuffle files once the driver collects their step
         return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
     blocks = written(blocks_of(documents, held_out, block_bytes), "blocks")
@@ -215,14 +217,14 @@ def score_documents(documents: DataFrame, held_out: Column, folder: str, sweeps:
 
     # Corpus-wide counts of words and of pairs.
     count_words = each(blocks.select("block", "words", "counts"), lambda r: sliced(r["block"], np.frombuffer(r["words"], np.uint64), unpacked(r["counts"])[None], buckets))
-    words = written(totals(count_words, WORDS, lambda keys, sums: np.stack([sums[0], sums[0] > 0])), "words")
+    words = written(totals(count_words, WORDS, 1, lambda keys, sums: np.stack([sums[0], sums[0] > 0])), "words")
     known = summed(words)[1]
 
     def cut_pairs(row: dict) -> pa.RecordBatch:
         block = Block(row)
         return sliced(row["block"], block.keys[block.order], block.learnt_pairs()[block.order][None], buckets)
 
-    pairs = written(totals(each(blocks, cut_pairs), PAIRS, lambda keys, sums: np.stack([sums[0], sums[0] == 1, sums[0] == 2])), "pairs")
+    pairs = written(totals(each(blocks, cut_pairs), PAIRS, 1, lambda keys, sums: np.stack([sums[0], sums[0] == 1, sums[0] == 2])), "pairs")
     discount = discount_of(*summed(pairs)[1:3])
 
     def together(replies: DataFrame, run: Callable[[dict, pa.Table], pa.Table], schema: str, left: DataFrame) -> DataFrame:
@@ -231,11 +233,11 @@ def score_documents(documents: DataFrame, held_out: Column, folder: str, sweeps:
     # Pairs seen once have one table for ever. The others are kept apart to be seated again.
     def seat_once(row: dict, replies: pa.Table) -> pa.Table:
         block = Block(row)
-        count = np.empty((2, len(block.keys)), np.int64)
-        count[:, block.order] = reply(replies, PAIRS, len(block.keys))[[0, -1]]
-        single, several = (np.flatnonzero((count[1] == 1) & test) for test in (count[0] == 1, count[0] > 1))
+        marked = np.empty(len(block.keys), np.int64)
+        marked[block.order] = reply(replies, PAIRS, len(block.keys))[0]
+        single, several = np.flatnonzero(marked == 3), np.flatnonzero((marked > 3) & (marked % 2 == 1))
         fixed = np.stack([np.bincount(side[single], minlength=len(block.words)) for side in (block.context, block.word)])
-        again = np.stack([block.context[several], block.word[several], count[0][several]])
+        again = np.stack([block.context[several], block.word[several], marked[several] // 2])
         return pa.table([[row["block"]], [row["words"]], [packed(fixed.ravel())], [packed(again.ravel())]], ["block", "words", "fixed", "pairs"])
 
     guests = written(together(pairs, seat_once, "block long, words binary, fixed binary, pairs binary", blocks), "guests")
@@ -260,7 +262,7 @@ def score_documents(documents: DataFrame, held_out: Column, folder: str, sweeps:
             weight = np.full(len(keys), (STRENGTH + before["discount"] * before["tables"]) / (before["words"] + 1))
             return np.stack([*found, tables(keys, found[1], weight, before["discount"], sweep), found[1] == 1, found[1] == 2])
 
-        state = written(totals(together(states[-1], seat, SLICES, guests), sweep, seat_parents), f"sweep-{sweep}")
+        state = written(totals(together(states[-1], seat, SLICES, guests), sweep, 3, seat_parents), f"sweep-{sweep}")
         _, customers, own_tables, once, twice = summed(state)
         states.append(state)
         sums.append({"customers": customers, "tables": own_tables, "words": known, "discount": discount_of(once, twice)})
@@ -272,7 +274,7 @@ def score_documents(documents: DataFrame, held_out: Column, folder: str, sweeps:
         block = Block(row)
         size = len(block.words)
         count = np.empty(len(block.keys), np.int64)
-        count[block.order] = reply(replies, PAIRS, len(block.keys))[0]
+        count[block.order] = reply(replies, PAIRS, len(block.keys))[0] // 2
         seen = reply(replies, WORDS, size)[0]
         chance = np.zeros(len(count))
         for sweep in kept:
