@@ -36,7 +36,7 @@ ONE_BY_ONE = 8
 def packed(values: np.ndarray) -> bytes:
     """Numbers from 0 on as bytes, all lowest bytes first; a leading byte says how many each number takes."""
     values = np.ascontiguousarray(values, "<i8")
-    width = (int(values.max(initial=1)).bit_length() + 7) // 8
+    width = (int(values.view(np.uint64).max(initial=1)).bit_length() + 7) // 8
     return bytes([width]) + values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
@@ -56,7 +56,9 @@ def blocks_of(documents: DataFrame, held_out: Column, block_bytes: int) -> DataF
                 hashes, word_ends = word_hashes(hasher, data, ends, NOT_SPACE)
                 tokens = np.insert(mixed(hashes), word_ends, END)
                 token_ends = word_ends + np.arange(1, len(word_ends) + 1)
-                words, place = np.unique(tokens, return_inverse=True)
+                words, place, uses = np.unique(tokens, return_inverse=True, return_counts=True)
+                usual = np.argsort(-uses, kind="stable")  # frequent words get small numbers, which compress well
+                words, place = words[usual], np.argsort(usual)[place]
                 learnt = np.repeat(~held[rows], np.diff(token_ends, prepend=0))
                 counts = np.bincount(place[learnt], minlength=len(words))
                 row = [number, ids[rows].astype("<i8").tobytes(), held[rows].tobytes(), packed(token_ends), packed(place), words.tobytes(), packed(counts), len(tokens), int(learnt.sum())]
@@ -75,16 +77,14 @@ class Block:
 
     def __init__(self, row: dict) -> None:
         self.words = np.frombuffer(row["words"], np.uint64)
-        self.counts = unpacked(row["counts"])
         self.tokens, self.ends = unpacked(row["tokens"]), unpacked(row["ends"])
         self.held_out = np.frombuffer(row["held_out"], bool)
-        end = int(np.searchsorted(self.words, END))
+        end = int(np.flatnonzero(self.words == END)[0])
         # A text begins where the one before has ended, so the end mark is the first word's context.
         pairs = np.append(end, self.tokens[:-1]) * len(self.words) + self.tokens
         distinct, self.pair = np.unique(pairs, return_inverse=True)
         self.context, self.word = distinct // len(self.words), distinct % len(self.words)
         self.keys = mixed(self.words[self.context] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.word])
-        self.order = np.argsort(self.keys)
 
     def learnt_pairs(self) -> np.ndarray:
         """How often each distinct pair occurs in the block's texts to learn from."""
@@ -92,12 +92,18 @@ class Block:
         return np.bincount(self.pair[learnt], minlength=len(self.keys))
 
 
-def sliced(block: int, keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Rising ``keys`` and their ``values`` (a row for each kind of value), cut by bucket."""
+def sliced(block: int, keys: np.ndarray, values: np.ndarray, buckets: int, key_bits: int = 64) -> pa.RecordBatch:
+    """Keys and their ``values`` (a row for each kind of value), in rising order and cut by bucket.
+
+    Only ``key_bits`` of each key are sent. With the bucket's number, 48 are enough to tell about a million keys apart.
+    """
+    order = np.argsort(keys)
+    keys, values = keys[order], values[:, order]
     bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     found, first = np.unique(bucket, return_index=True)
     spans = list(zip(first.tolist(), [*first[1:].tolist(), len(keys)]))
-    return pa.RecordBatch.from_arrays([pa.array(found), pa.array([block] * len(found), pa.int64()), pa.array([keys[i:j].tobytes() for i, j in spans]),
+    sent = keys & np.uint64((1 << key_bits) - 1)
+    return pa.RecordBatch.from_arrays([pa.array(found), pa.array([block] * len(found), pa.int64()), pa.array([packed(sent[i:j].view(np.int64)) for i, j in spans]),
                                        pa.array([packed(values[:, i:j].ravel()) for i, j in spans])], ["bucket", "block", "keys", "values"])
 
 
@@ -108,7 +114,7 @@ def totals(slices: DataFrame, step: int, kinds: int, finish: Callable[[np.ndarra
     results. Each bucket also says once what its keys' results add up to.
     """
     def merge(table: pa.Table) -> pa.Table:
-        raw = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
+        raw = [unpacked(k).view(np.uint64) for k in table.column("keys").to_pylist()]
         sizes = np.array([len(k) for k in raw])
         keys = np.concatenate(raw)
         values = np.concatenate([unpacked(v).reshape(-1, n) for v, n in zip(table.column("values").to_pylist(), sizes)], 1)
@@ -132,12 +138,14 @@ def totals(slices: DataFrame, step: int, kinds: int, finish: Callable[[np.ndarra
 WORDS, PAIRS = 0, -1
 
 
-def reply(table: pa.Table, step: int, size: int) -> np.ndarray:
-    """All results of one step for a block's keys, in their order; counts of pairs are doubled, plus 1 where the block accounts for the pair."""
+def reply(table: pa.Table, step: int, keys: np.ndarray) -> np.ndarray:
+    """All results of one step for a block's ``keys``; counts of pairs are doubled, plus 1 where the block accounts for the pair."""
     rows = sorted((r["bucket"], r["values"]) for r in table.select(["step", "bucket", "values"]).to_pylist() if r["step"] == step)
     parts = [unpacked(raw) for _, raw in rows]
-    kinds = sum(map(len, parts)) // size
-    return np.concatenate([part.reshape(kinds, -1) for part in parts], 1)
+    kinds = sum(map(len, parts)) // len(keys)
+    results = np.empty((kinds, len(keys)), np.int64)
+    results[:, np.argsort(keys)] = np.concatenate([part.reshape(kinds, -1) for part in parts], 1)
+    return results
 
 
 def tables(keys: np.ndarray, customers: np.ndarray, weight: np.ndarray, discount: float, sweep: int) -> np.ndarray:
@@ -195,8 +203,8 @@ def score_documents(documents: DataFrame, held_out: Column, folder: str, sweeps:
     spark = documents.sparkSession
 
     def written(frame: DataFrame, name: str) -> DataFrame:
+        spark.sparkContext._jvm.System.gc()  # Spark deletes the shuffle files of earlier steps when the driver collects these
         frame.write.parquet(f"{folder}/{name}")
-        spark.sparkContext._jvm.System.gc()  # Spark deletes shuffle files once the driver collects their step
         return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
     blocks = written(blocks_of(documents, held_out, block_bytes), "blocks")
@@ -222,9 +230,9 @@ def score_documents(documents: DataFrame, held_out: Column, folder: str, sweeps:
 
     def cut_pairs(row: dict) -> pa.RecordBatch:
         block = Block(row)
-        return sliced(row["block"], block.keys[block.order], block.learnt_pairs()[block.order][None], buckets)
+        return sliced(row["block"], block.keys, block.learnt_pairs()[None], buckets, 48)
 
-    pairs = written(totals(each(blocks, cut_pairs), PAIRS, 1, lambda keys, sums: np.stack([sums[0], sums[0] == 1, sums[0] == 2])), "pairs")
+    pairs = written(totals(each(blocks.drop("counts"), cut_pairs), PAIRS, 1, lambda keys, sums: np.stack([sums[0], sums[0] == 1, sums[0] == 2])), "pairs")
     discount = discount_of(*summed(pairs)[1:3])
 
     def together(replies: DataFrame, run: Callable[[dict, pa.Table], pa.Table], schema: str, left: DataFrame) -> DataFrame:
@@ -233,14 +241,13 @@ def score_documents(documents: DataFrame, held_out: Column, folder: str, sweeps:
     # Pairs seen once have one table for ever. The others are kept apart to be seated again.
     def seat_once(row: dict, replies: pa.Table) -> pa.Table:
         block = Block(row)
-        marked = np.empty(len(block.keys), np.int64)
-        marked[block.order] = reply(replies, PAIRS, len(block.keys))[0]
+        marked = reply(replies, PAIRS, block.keys)[0]
         single, several = np.flatnonzero(marked == 3), np.flatnonzero((marked > 3) & (marked % 2 == 1))
         fixed = np.stack([np.bincount(side[single], minlength=len(block.words)) for side in (block.context, block.word)])
         again = np.stack([block.context[several], block.word[several], marked[several] // 2])
         return pa.table([[row["block"]], [row["words"]], [packed(fixed.ravel())], [packed(again.ravel())]], ["block", "words", "fixed", "pairs"])
 
-    guests = written(together(pairs, seat_once, "block long, words binary, fixed binary, pairs binary", blocks), "guests")
+    guests = written(together(pairs, seat_once, "block long, words binary, fixed binary, pairs binary", blocks.drop("counts")), "guests")
 
     # Before the first sweep every customer has a table alone.
     states, sums = [words], [{"customers": trained, "tables": known, "words": known, "discount": 0.5}]
@@ -250,7 +257,7 @@ def score_documents(documents: DataFrame, held_out: Column, folder: str, sweeps:
 
         def seat(row: dict, replies: pa.Table, sweep: int = sweep, before: dict = before) -> pa.Table:
             keys = np.frombuffer(row["words"], np.uint64)
-            state = reply(replies, sweep - 1, len(keys))
+            state = reply(replies, sweep - 1, keys)
             rooms = Restaurants(first_state(state[0]) if sweep == 1 else state, before, discount)
             context, word, customers = unpacked(row["pairs"]).reshape(3, -1)
             pair = mixed(keys[context] * np.uint64(0x9E3779B97F4A7C15) + keys[word])
@@ -272,15 +279,13 @@ def score_documents(documents: DataFrame, held_out: Column, folder: str, sweeps:
 
     def score(row: dict, replies: pa.Table) -> pa.Table:
         block = Block(row)
-        size = len(block.words)
-        count = np.empty(len(block.keys), np.int64)
-        count[block.order] = reply(replies, PAIRS, len(block.keys))[0] // 2
-        seen = reply(replies, WORDS, size)[0]
+        count = reply(replies, PAIRS, block.keys)[0] // 2
+        seen = reply(replies, WORDS, block.words)[0]
         chance = np.zeros(len(count))
         for sweep in kept:
-            state = reply(replies, sweep - 1, size)
+            state = reply(replies, sweep - 1, block.words)
             old = Restaurants(first_state(state[0]) if sweep == 1 else state, sums[sweep - 1], discount)
-            new = Restaurants(reply(replies, sweep, size), sums[sweep], discount)
+            new = Restaurants(reply(replies, sweep, block.words), sums[sweep], discount)
             taken = tables(block.keys, count, old.weight(block.context, block.word), discount, sweep)
             met = seen[block.context] > 0
             share = (count - discount * taken + new.weight(block.context, block.word)) / (STRENGTH + seen[block.context])
@@ -295,4 +300,5 @@ def score_documents(documents: DataFrame, held_out: Column, folder: str, sweeps:
     replies = needed[0]
     for state in needed[1:]:
         replies = replies.unionByName(state)
-    return together(replies, score, SCORES, blocks).withColumn("train_tokens", F.lit(int(trained)).cast("long"))
+    spark.sparkContext._jvm.System.gc()
+    return together(replies, score, SCORES, blocks.drop("counts")).withColumn("train_tokens", F.lit(int(trained)).cast("long"))
