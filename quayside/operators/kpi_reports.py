@@ -139,10 +139,10 @@ def revenue_anomalies(latest: DataFrame, threshold: float = 5.0) -> DataFrame:
 # ---- rule suites -------------------------------------------------------------------
 
 
-def normalized_suite(processed: DataFrame) -> DataFrame:
+def normalized_suite(processed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Extract-stage rules on processed rows (values as sent)."""
     c = F.col
-    rows = V.apply_rules(processed, (), ["store", "uploaded_at", "date", "gross_revenue", "year"], [
+    rows = V.apply_rules(processed, per, ["store", "uploaded_at", "date", "gross_revenue", "year"], [
         ("date_present", "date", V.is_present), ("store_present", "store", V.is_present),
         ("uploaded_at_present", "uploaded_at", V.is_present),
         ("revenue_present", "gross_revenue", V.is_present), ("revenue", "gross_revenue", V.as_double),
@@ -156,10 +156,10 @@ def normalized_suite(processed: DataFrame) -> DataFrame:
         X.RowRule("year_castable", ~c("year_present") | c("year").isNotNull()),
         X.UniqueRule("key_unique", ("__store", "__date", "__ts")),
     ]
-    return X.run_suite(rows, rules)
+    return X.run_suite(rows, rules, per)
 
 
-def typed_suite(typed: DataFrame) -> DataFrame:
+def typed_suite(typed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Transform-stage rules on typed rows."""
     c = F.col
     rules = [
@@ -171,7 +171,7 @@ def typed_suite(typed: DataFrame) -> DataFrame:
         X.RowRule("date_before_upload", c("date").isNull() | c("uploaded_at").isNull()
                   | (c("date") <= utc_date(c("uploaded_at")))),
     ]
-    return X.run_suite(typed, rules)
+    return X.run_suite(typed, rules, per)
 
 
 # ---- quality profiles --------------------------------------------------------------

@@ -102,33 +102,34 @@ def item_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ])
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
+def latest_versions(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """The current version of every order: greatest ``updated_at``, then later ``landed_at``,
     then the greatest ``src``; invalid documents and documents without an order number are
-    left out. Returns header columns plus typed ``lines`` of the winning document.
+    left out. Returns header columns plus typed ``lines`` of the winning document, and its ``src``.
+    With ``per``, there is one version for each value of these columns.
 
     Documents without an order number form one group that is dropped after the aggregate
     (through a count that is zero only there), so nothing re-parses the documents to filter
     them before the shuffle.
     """
-    keyed = read_header(parse_orders(raw), ("landed_at", "src"), ["order_number", "updated_at"])
-    winners = (keyed.groupBy("order_number")
+    keyed = read_header(parse_orders(raw), (*per, "landed_at", "src"), ["order_number", "updated_at"])
+    winners = (keyed.groupBy(*per, "order_number")
                .agg(F.max(F.struct("updated_at", "landed_at", "src")).alias("w"),
                     F.count("order_number").alias("__n"))
                .where(F.col("__n") > 0)
-               .select("order_number", F.col("w.src").alias("src"), F.col("w.landed_at").alias("landed_at")))
-    reparsed = winners.select("order_number", "landed_at", parse_document(F.col("src")).alias("doc"))
+               .select(*per, "order_number", F.col("w.src").alias("src"), F.col("w.landed_at").alias("landed_at")))
+    reparsed = winners.select(*per, "order_number", "landed_at", "src", parse_document(F.col("src")).alias("doc"))
     columns = [c for c in HEADER_COLUMNS if c not in ("order_number", "gift_message")]
-    return read_header(reparsed, ("order_number", "landed_at"), columns,
+    return read_header(reparsed, (*per, "order_number", "landed_at", "src"), columns,
                        extra={"lines": typed_lines(F.col("doc"))})
 
 
-def current_orders(latest: DataFrame) -> DataFrame:
-    """The current-orders table: one row per order number with line count and units."""
+def current_orders(latest: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The current-orders table: one row per order number with line count and units, after the columns ``keep``."""
     lines = F.coalesce(F.col("lines"), F.array().cast(LINE_TYPE))
     units = F.aggregate(lines, F.lit(0).cast("bigint"),
                         lambda acc, ln: acc + F.coalesce(ln["quantity"], F.lit(0).cast("bigint")))
-    return latest.select("order_number", "order_date", "store", "channel", "customer_id", "status",
+    return latest.select(*keep, "order_number", "order_date", "store", "channel", "customer_id", "status",
                          "updated_at", F.size(lines).cast("bigint").alias("n_lines"), units.alias("units"))
 
 

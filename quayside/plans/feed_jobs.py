@@ -43,6 +43,13 @@ def ingest_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return tables.raw.read().drop("batch")
 
 
+def ingest_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 50_000, root: str | None = None) -> DataFrame:
+    """Stream plain files, one document each, into a raw table; a rerun in the same ``root`` reads new files only."""
+    root = root or new_run_folder(spark, "ingest-files")
+    tables, _ = ingest.run_ingest(spark, landing_dir, root, f"{root}/_checkpoint", max_files_per_trigger, read=ingest.file_stream)
+    return tables.raw.read().drop("batch")
+
+
 # ---- KPI feed ----------------------------------------------------------------------
 
 
@@ -104,16 +111,20 @@ def kpi_threshold_batches(spark: SparkSession, tables_dir: str, threshold: int =
     return feed.released_runs()
 
 
-def kpi_feed_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drain the feed and discard the backlog since the last load."""
+def kpi_feed_reset(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the KPI staging from all documents, then drop the backlog that the rebuild has taken in.
+
+    The buffer is emptied only once the rebuilt table is in use, and the feed goes on after the last
+    document moved. Returns how many documents had landed since the last load, and the feed's position.
+    """
+    root = root or new_run_folder(spark, "kpi_feed_reset")
     raw = read_table(spark, tables_dir, KPI_DOCS)
     last_load = read_table(spark, tables_dir, KPI_STAGING).agg(F.max("uploaded_at")).first()[0]
     backlog = raw if last_load is None else raw.where(F.col("landed_at") > F.lit(last_load))
     discarded = backlog.count()
-    feed = Feed(spark, f"{new_run_folder(spark, 'kpi_feed_reset')}/feed", table_path(tables_dir, KPI_DOCS))
-    feed.drain()
-    feed.discard(feed.backlog_marks(), "reset")
-    position = raw.agg(F.max("landed_at")).first()[0]
+    pipeline = P.Pipeline(spark, P.kpi_spec(), root, table_path(tables_dir, KPI_DOCS))
+    pipeline.rebuild_and_reset()
+    position = pipeline.moved_documents().agg(F.max("landed_at")).first()[0]
     return spark.createDataFrame([(discarded, position)], "discarded bigint, feed_position timestamp")
 
 

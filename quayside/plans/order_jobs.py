@@ -125,7 +125,7 @@ def expectations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_suite(orders.item_lines(_raw(spark, tables_dir)))
 
 
-def order_suite(lines: DataFrame) -> DataFrame:
+def order_suite(lines: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     c = F.col
     rules = [
         X.not_null("order_number_not_null", c("order_number")),
@@ -134,7 +134,7 @@ def order_suite(lines: DataFrame) -> DataFrame:
         X.RowRule("quantity_positive", c("quantity").isNotNull() & (c("quantity") >= 1)),
         X.not_null("price_not_null", c("unit_price")),
     ]
-    return X.run_suite(lines, rules)
+    return X.run_suite(lines, rules, per)
 
 
 # ---- staging loads and checks ------------------------------------------------------

@@ -66,6 +66,14 @@ FROM hdr"""
 CURRENT_ORDERS_SQL = "WITH " + LATEST_CTE + """
 SELECT * FROM current"""
 
+# Of the documents landed since the table's last update, the newest replaces its order's row unless the row is newer still.
+MERGED_DAILY_ORDERS_SQL = "WITH " + LATEST_CTE.replace("WHERE ok AND", """WHERE ok AND landed_at >= coalesce(
+  (SELECT date_trunc('day', max(updated_at)) FROM current_orders), TIMESTAMPTZ '-infinity') AND""") + """,
+chosen AS (
+  SELECT n.* FROM current n LEFT JOIN current_orders o USING (order_number)
+  WHERE o.order_number IS NULL OR o.updated_at IS NULL OR o.updated_at <= n.updated_at)
+SELECT * FROM chosen UNION ALL BY NAME SELECT * FROM current_orders WHERE order_number NOT IN (SELECT order_number FROM chosen)"""
+
 ORDER_REJECTS_SQL = "WITH " + HEADERS_CTE + f"""
 SELECT file_name, line_no, landed_at,
        CASE WHEN ok IS NOT TRUE THEN 'malformed' ELSE 'no_order_number' END AS reason

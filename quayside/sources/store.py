@@ -19,12 +19,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-MANIFEST_SCHEMA = "seq bigint, entry string, name string, path string"
-
 
 class TableStore:
     """Named tables whose current versions are published through a manifest log."""
@@ -38,16 +36,13 @@ class TableStore:
 
     def manifest(self) -> tuple[int, dict[str, str]]:
         """The latest manifest entry: its sequence number and ``{name: path}``."""
-        try:
-            log = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/_manifest")
-        except AnalysisException:
-            return 0, {}
-        last = log.agg(F.max(F.struct("seq", "entry"))).first()[0]
-        if last is None:
-            return 0, {}
-        entry = (F.col("seq") == F.lit(last["seq"])) & (F.col("entry") == F.lit(last["entry"]))
-        rows = log.where(entry & F.col("path").isNotNull()).collect()
-        return int(last["seq"]), {r["name"]: r["path"] for r in rows}
+        log = f"{self.root}/_manifest"
+        for number in sorted(self.folders(log), reverse=True):
+            rows = self.spark.read.schema("entry string, name string, path string").json(f"{log}/{number}").collect()
+            if rows:  # an interrupted publish leaves no rows
+                last = max(r["entry"] for r in rows)
+                return int(number.removeprefix("seq=")), {r["name"]: r["path"] for r in rows if r["entry"] == last and r["path"] is not None}
+        return 0, {}
 
     def current_path(self, name: str) -> str | None:
         return self.manifest()[1].get(name)
@@ -93,6 +88,17 @@ class TableStore:
         self._written.add(path)
         return path
 
+    def publish_written(self, versions: dict[str, str | None]) -> int:
+        """Publish folders that the caller has just written for this store; it may delete them later."""
+        self._written.update(path for path in versions.values() if path)
+        return self.publish(versions)
+
+    def folders(self, path: str) -> set[str]:
+        """Names of the folders directly under ``path``; none if it doesn't exist."""
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return {status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()} if fs.exists(hpath) else set()
+
     def register(self, name: str, path: str) -> int:
         """Publish an existing Parquet path as the current version (the store never deletes it)."""
         return self.publish({name: path})
@@ -121,7 +127,11 @@ class AppendTable:
         self.batch_col = batch_col
 
     def write_batch(self, df: DataFrame, batch_id: int | str) -> None:
-        rows = df.select(*self.schema.fieldNames()).withColumn(self.batch_col, F.lit(str(batch_id)))
+        self.write_batches(df, F.lit(str(batch_id)))
+
+    def write_batches(self, df: DataFrame, batch_id: Column) -> None:
+        """Write several batches at once; ``batch_id`` names the one that each row belongs to."""
+        rows = df.select(*self.schema.fieldNames(), batch_id.alias(self.batch_col))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.batch_col).parquet(self.path))
 

@@ -13,6 +13,7 @@ KPI_DOCS = "kpi_docs"
 ORDER_DOCS = "order_docs"
 KPI_STAGING = "kpi_staging"
 ORDER_ITEMS_STAGING = "order_items_staging"
+CURRENT_ORDERS = "current_orders"
 ETL_REGISTRY = "etl_registry"
 REGISTRY_EVENTS = "registry_events"
 

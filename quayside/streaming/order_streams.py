@@ -1,12 +1,15 @@
 """Streaming jobs over the raw order feed.
 
+Each keeps its state as the published table itself, in buckets by key, and merges every
+micro-batch into the buckets that it has keys for.
+
 * ``hourly_counts``: a stateful streaming aggregate per (store, hour of update time)
   in update mode, with no watermark, so late documents still update their hour;
-  each micro-batch's changed groups replace their rows in the published table.
+  each micro-batch's changed groups replace their rows.
 * ``dedup_versions``: each (order_number, updated_at) version passes once, its first
-  arrival winning; the passed-versions table is the durable state.
-* ``latest_state``: the current-orders table, merged by order number after every
-  micro-batch; merging is a maximum, so a replayed micro-batch changes nothing.
+  arrival winning.
+* ``latest_state``: the current-orders table; merging is a maximum, so a replayed
+  micro-batch changes nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +19,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions import values as V
 from quayside.functions.json import array_field, field
-from quayside.operators import keyed, orders
+from quayside.operators import orders
+from quayside.plans import order_tables
+from quayside.sources.bucketed import BucketedTable
 from quayside.sources.store import TableStore
 from quayside.streaming.feed import raw_stream
 
@@ -36,72 +41,51 @@ def doc_units(doc) -> object:
 
 def hourly_counts(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
     """Documents and units per (store, hour of updated_at); the final table equals the batch aggregate."""
-    store = TableStore(spark, f"{root}/store")
+    key = ["store", "hour"]
+    table = BucketedTable(TableStore(spark, f"{root}/store"), "hourly", "store string, hour timestamp, docs bigint, units bigint", key)
     parsed = orders.parse_orders(raw_stream(spark, raw_path)).where("is_object")
     doc = F.col("doc")
     rows = parsed.select(V.as_text(field(doc, "store")).alias("store"),
                          F.date_trunc("hour", V.as_utc_timestamp(field(doc, "updated_at"))).alias("hour"),
                          doc_units(doc).alias("units")).where(F.col("hour").isNotNull())
-    agg = rows.groupBy("store", "hour").agg(F.count(F.lit(1)).alias("docs"), F.sum("units").alias("units"))
-    empty = spark.createDataFrame([], "store string, hour timestamp, docs bigint, units bigint")
-    if store.current_path("hourly") is None:
-        store.replace("hourly", empty)
+    counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("docs"), F.sum("units").alias("units"))
 
     def merge(updates: DataFrame, batch_id: int) -> None:
-        current = store.read("hourly")
-        kept = current.join(updates.select("store", "hour"),
-                            (current["hour"] == updates["hour"]) & current["store"].eqNullSafe(updates["store"]),
-                            "left_anti")
-        store.replace("hourly", kept.unionByName(updates.select("store", "hour", "docs", "units")))
+        # Counts only grow, so the row with more documents is the later one.
+        updates.persist()
+        try:
+            table.merge(updates, order_tables.newest(["docs"], key))
+        finally:
+            updates.unpersist()
 
-    _drain(agg, merge, f"{root}/_checkpoint", "update")
-    return store.read("hourly")
+    _drain(counts, merge, f"{root}/_checkpoint", "update")
+    return table.read()
 
 
 def dedup_versions(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
     """One row per order version: the first arrival's landing time and text."""
-    store = TableStore(spark, f"{root}/store")
-    if store.current_path("versions") is None:
-        store.replace("versions", spark.createDataFrame(
-            [], "order_number string, updated_at timestamp, landed_at timestamp, file_name string, line_no int, src string"))
+    key, arrival = ["order_number", "updated_at"], ["landed_at", "file_name", "line_no", "src"]
+    table = BucketedTable(TableStore(spark, f"{root}/store"), "versions",
+                          "order_number string, updated_at timestamp, landed_at timestamp, file_name string, line_no int, src string", key)
 
-    def pass_new(batch: DataFrame, batch_id: int) -> None:
-        parsed = orders.parse_orders(batch).where("is_object")
-        doc = F.col("doc")
-        keyed_rows = parsed.select(
-            V.as_key_text(field(doc, "order_number")).alias("order_number"),
-            V.as_utc_timestamp(field(doc, "updated_at")).alias("updated_at"),
-            "landed_at", "file_name", "line_no", "src").where(
-            F.col("order_number").isNotNull() & F.col("updated_at").isNotNull())
+    def first(rows: DataFrame, batch: DataFrame) -> DataFrame:
         # A version that landed earlier may arrive in a later micro-batch, so all arrivals are compared.
-        first = (store.read("versions").unionByName(keyed_rows).groupBy("order_number", "updated_at")
-                 .agg(F.min(F.struct("landed_at", "file_name", "line_no", "src")).alias("f"))
-                 .select("order_number", "updated_at", "f.*"))
-        store.replace("versions", first)
+        return rows.unionByName(batch).groupBy(*key).agg(F.min(F.struct(*arrival)).alias("f")).select(*key, "f.*")
+
+    def pass_new(batch: DataFrame, batch_id: int) -> None:
+        keyed_rows = orders.read_header(orders.parse_orders(batch), tuple(arrival), key).where(
+            F.col("order_number").isNotNull() & F.col("updated_at").isNotNull()).persist()
+        try:
+            table.merge(keyed_rows, first)
+        finally:
+            keyed_rows.unpersist()
 
     _drain(raw_stream(spark, raw_path), pass_new, f"{root}/_checkpoint")
-    return store.read("versions").drop("file_name", "line_no")
+    return table.read().drop("file_name", "line_no")
 
 
 def latest_state(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
     """The current-orders table after the stream drains."""
-    store = TableStore(spark, f"{root}/store")
-    state_cols = "order_number string, updated_at timestamp, landed_at timestamp, src string"
-    if store.current_path("current") is None:
-        store.replace("current", spark.createDataFrame([], state_cols))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        parsed = orders.parse_orders(batch).where("is_object")
-        doc = F.col("doc")
-        cand = parsed.select(V.as_key_text(field(doc, "order_number")).alias("order_number"),
-                             V.as_utc_timestamp(field(doc, "updated_at")).alias("updated_at"),
-                             "landed_at", "src").where(F.col("order_number").isNotNull())
-        merged = keyed.latest_by_key(store.read("current").unionByName(cand), ["order_number"],
-                                     ["updated_at", "landed_at", "src"], [])
-        store.replace("current", merged)
-
-    _drain(raw_stream(spark, raw_path), merge, f"{root}/_checkpoint")
-    state = store.read("current")
-    latest = orders.latest_versions(state.select(F.lit("").alias("file_name"), F.lit(0).alias("line_no"),
-                                                 "landed_at", "src"))
-    return orders.current_orders(latest)
+    table = order_tables.order_versions_table(spark, f"{root}/store")
+    _drain(raw_stream(spark, raw_path), lambda batch, _: order_tables.merge_documents(table, batch), f"{root}/_checkpoint")
+    return table.read().select(*orders.CURRENT_COLUMNS)

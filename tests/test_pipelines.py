@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -241,3 +242,44 @@ def test_feed_jobs_return_their_tables(spark, odd):
     assert feed_jobs.dev_raw_clone(spark, odd).count() == spark.read.parquet(table_path(odd, "kpi_docs")).count()
     reset = feed_jobs.kpi_feed_reset(spark, odd).first()
     assert reset["discarded"] >= 0 and reset["feed_position"] is not None
+
+
+def test_two_resets_leave_nothing_pending(spark, odd):
+    raw = spark.read.parquet(table_path(odd, "kpi_docs"))
+    folder = scratch("reset-tables")
+    spark.read.parquet(table_path(odd, "kpi_staging")).write.parquet(table_path(folder, "kpi_staging"))
+    root = scratch("reset")
+    pipeline = P.Pipeline(spark, P.kpi_spec(), root, table_path(folder, "kpi_docs"))
+    for half in (0, 1):
+        raw.where(F.crc32("src") % 2 == half).write.mode("append").parquet(table_path(folder, "kpi_docs"))
+        feed_jobs.kpi_feed_reset(spark, folder, root)
+        assert pipeline.feed.pending().count() == 0
+    assert_same_rows(pipeline.staging().collect(), kpi.staging_from_raw(raw).select(*kpi.STAGING_COLUMNS).collect())
+
+
+def test_every_released_run_has_its_own_log_rows(spark, odd):
+    p = P.Pipeline(spark, P.order_spec(2000), scratch("suites"), table_path(odd, "order_docs"))
+    p.use_staging(table_path(odd, "order_items_staging"))
+    p.incremental()
+    runs = [r["run_no"] for r in p.feed.released_runs().collect()]
+    logged = {r["batch"]: json.loads(r["src"]) for r in p.validation_log.read().collect()}
+    assert len(runs) > 1 and set(logged) == {f"run-{n}-order_lines" for n in runs}
+    for n in runs:
+        lines = p.processed_history().read().where(F.col("run") == f"run-{n}")
+        report = {r["rule"]: r.asDict() for r in order_jobs.order_suite(lines).collect()}
+        assert {r["rule"]: r for r in logged[f"run-{n}-order_lines"]["results"]} == report
+
+
+def test_plain_files_are_read_whole_and_once(spark):
+    # Documents are made up for the test: several lines, white space, Unicode, malformed and empty text.
+    folder, root = scratch("plain"), scratch("plain-raw")
+    texts = {"2024/01/a.json": '{"a": 1}', "2024/01/b.json": ' {\n"é": [1,\r\n 2]}\n\n', "2024/02/c.json": '{"a": ', "d.json": '{"a": 1}'}
+    for name in (*texts, "new/e.json"):
+        os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
+        if name == "new/e.json":
+            feed_jobs.ingest_files(spark, folder, 2, root)
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write(texts.setdefault(name, "[]\n"))
+    feed_jobs.ingest_files(spark, folder, 2, root)
+    found = feed_jobs.ingest_files(spark, folder, 2, root).collect()
+    assert sorted((r["src"], r["is_valid"]) for r in found) == sorted((t, t.strip().endswith("}")) for t in texts.values())

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from quayside.plans import feed_jobs, kpi_jobs, kpi_sql as K, order_jobs, order_sql as O, registry_jobs
+from quayside.plans import feed_jobs, kpi_jobs, kpi_sql as K, order_jobs, order_sql as O, order_tables, registry_jobs
 
 from compare import assert_same_rows
 from conftest import duck
@@ -67,6 +67,8 @@ CASES = [
     ("order_stream_dedup", feed_jobs.order_stream_dedup, O.ORDER_VERSIONS_SQL, ()),
     ("order_hourly_stream_counts", feed_jobs.order_hourly_stream_counts, O.HOURLY_ORDER_COUNTS_SQL, ()),
     ("kpi_backfill_rebuild", feed_jobs.kpi_backfill_rebuild, K.REBUILT_KPI_STAGING_SQL, ()),
+    ("latest_orders", order_tables.latest_orders, O.CURRENT_ORDERS_SQL, ()),
+    ("merge_daily_orders", order_tables.merge_daily_orders, O.MERGED_DAILY_ORDERS_SQL, ()),
     ("order_latest_state_stream", feed_jobs.order_latest_state_stream, O.CURRENT_ORDERS_SQL, ()),
 ]
 
