@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Integer text: optional sign and digits only.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Digits in groups of three, with an optional fraction.
+GROUPED_TEXT = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?$"
+US_DATE_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # 'YYYY-MM-DD HH:MM:SS' without a zone, read as UTC.
 UTC_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -93,6 +96,12 @@ def as_double(v: Column, t: Column | None = None) -> Column:
             .when(s.rlike(NUMERIC_TEXT), s.cast("double")))
 
 
+def as_grouped_double(v: Column, t: Column | None = None) -> Column:
+    """Like ``as_double``, but also reads text with thousands commas ('1,234.50'; not '1,23')."""
+    s = string_value(v, t)
+    return F.coalesce(as_double(v, t), F.when(s.rlike(GROUPED_TEXT), F.replace(s, F.lit(","), F.lit("")).cast("double")))
+
+
 def as_exact_decimal(v: Column, t: Column | None = None, precision: int = 38, scale: int = 6) -> Column:
     """Like ``as_double`` but kept exact, for money sums."""
     dec = f"decimal({precision},{scale})"
@@ -125,6 +134,12 @@ def as_iso_date(v: Column, t: Column | None = None) -> Column:
     return text_as_iso_date(string_value(v, t))
 
 
+def as_iso_or_us_date(v: Column, t: Column | None = None) -> Column:
+    """Like ``as_iso_date``, but also reads MM/DD/YYYY."""
+    s = string_value(v, t)
+    return F.coalesce(text_as_iso_date(s), F.when(s.rlike(US_DATE_TEXT), F.try_to_date(s, "MM/dd/yyyy")))
+
+
 def text_as_utc_timestamp(s: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS' read as UTC, or an ISO timestamp with an offset converted to UTC.
 

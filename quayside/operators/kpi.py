@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import values as V
-from quayside.functions.json import field, is_json_object, parse_document
+from quayside.functions.json import field, is_json_object, loose_field, object_members, parse_document
 from quayside.operators.flatten import lateral_flatten, project_fields
 
 RAW_COLUMNS = ["file_name", "line_no", "landed_at", "src"]
@@ -115,3 +115,26 @@ def staging_rows(processed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def staging_from_raw(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw documents to keyable typed staging rows (15 columns)."""
     return staging_rows(normalize(raw, keep=keep), keep=keep)
+
+
+# Rules that also read what earlier loads lost: US dates and thousands commas.
+REPAIRED_CASTS = CASTS | {"date": V.as_iso_or_us_date, "gross_revenue": V.as_grouped_double, "markup": V.as_grouped_double}
+_CAST_FIELDS = [(key, name) for key, name in SHEET_FIELDS if name in CASTS]
+
+
+def repaired_variants(elements: DataFrame) -> DataFrame:
+    """Like :func:`processed_variants`, with keys found in any case; the cast fields' values under their exact keys follow as ``sent_<name>``."""
+    found = elements.select("uploaded_at_v", "store_v", "element", object_members(F.col("element")).alias("members"))
+    return found.select(F.col("uploaded_at_v").alias("uploaded_at"), F.col("store_v").alias("store"),
+                        *[loose_field(F.col("members"), key).alias(name) for key, name in SHEET_FIELDS],
+                        *[field(F.col("element"), key).alias(f"sent_{name}") for key, name in _CAST_FIELDS])
+
+
+def repaired_staging(repaired: DataFrame) -> DataFrame:
+    """Keyable staging rows by the repaired rules; ``repaired`` tells whether the usual ones give no such row or lose a value of it."""
+    names = [name for _, name in _CAST_FIELDS]
+    typed_both = V.apply_rules(repaired, (), [*PROCESSED_COLUMNS, *[f"sent_{n}" for n in names]],
+                               [(n, n, REPAIRED_CASTS.get(n, V.json_text)) for n in STAGING_COLUMNS] + [(f"sent_{n}", f"sent_{n}", CASTS[n]) for n in names])
+    lost = [F.col(n).isNotNull() & F.col(f"sent_{n}").isNull() for n in names]
+    return (typed_both.where(F.col("store").isNotNull() & F.col("date").isNotNull())
+            .select(*STAGING_COLUMNS, F.exists(F.array(*lost), lambda x: x).alias("repaired")))

@@ -173,3 +173,62 @@ def customers_of_documents(parsed: DataFrame) -> DataFrame:
         month_start(V.as_iso_date(field(doc, "date"))).alias("month"),
         V.as_text(field(doc, "customer_id")).alias("customer_id"))
     return rows.where(F.col("store").isNotNull() & F.col("month").isNotNull() & F.col("customer_id").isNotNull())
+
+
+def status_periods(versions: DataFrame) -> DataFrame:
+    """When each status of an order held, from all its versions (``order_number``, ``updated_at``, ``status``, ``landed_at``, ``src``).
+
+    Of versions with the same ``updated_at`` the last to land counts, then the greatest ``src``.
+    Neighbours with the same status, null included, form one period; the last has no end.
+    """
+    in_order = Window.partitionBy("order_number").orderBy("updated_at")
+    one_each = versions.groupBy("order_number", "updated_at").agg(F.max(F.struct("landed_at", "src", "status")).alias("last"))
+    marked = one_each.select("order_number", "updated_at", F.col("last.status").alias("status"), F.lag("last").over(in_order).alias("before"))
+    starts = marked.where(F.col("before").isNull() | ~F.col("before.status").eqNullSafe(F.col("status")))
+    return starts.select("order_number", F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(in_order).alias("valid_to"), "status")
+
+
+def customer_values(latest: DataFrame) -> DataFrame:
+    """Last order date, number of orders and revenue of each customer; lost orders don't count.
+
+    Each line's amount is rounded to cents; lines without quantity or price are skipped.
+    """
+    cents = "decimal(38,2)"
+    amount = lambda line: F.coalesce(F.round(line["quantity"].cast("decimal(20,0)") * line["unit_price"].cast("decimal(17,6)"), 2).cast(cents), F.lit(0).cast(cents))
+    revenue = F.aggregate(_lines(), F.lit(0).cast(cents), lambda total, line: (total + amount(line)).cast(cents))
+    kept = latest.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull() & not_status(LOST))
+    return kept.select("customer_id", "order_date", revenue.alias("revenue")).groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"), F.count("*").alias("orders"), F.sum("revenue").cast(cents).alias("revenue"))
+
+
+def score_cuts(rows: DataFrame, column: str, scores: int = 5, slices: int = 200) -> list:
+    """The smallest value of ``column`` for each score above 1, where equal shares of rows lie between scores.
+
+    A value with ``w`` smaller ones among ``n`` rows scores ``1 + floor(scores * w / n)``. Distinct values are
+    counted in ``slices`` ranges of similar size side by side, so no task has to sort all of them.
+    """
+    counts = rows.groupBy(column).agg(F.count("*").alias("n")).withColumn("number", F.col(column).cast("timestamp").cast("double") if dict(rows.dtypes)[column] == "date" else F.col(column).cast("double")).persist()
+    try:
+        borders = sorted(set(counts.approxQuantile("number", [i / slices for i in range(1, slices)], 0.2 / slices)))
+        ranged = counts.withColumn("slice", F.size(F.filter(F.array(*map(F.lit, borders)), lambda b: b < F.col("number"))) if borders else F.lit(0))
+        sizes = {r[0]: r[1] for r in ranged.groupBy("slice").agg(F.sum("n")).collect()}
+        total, before, smaller = sum(sizes.values()), {}, 0
+        for part in sorted(sizes):
+            before[part], smaller = smaller, smaller + sizes[part]
+        if not total:
+            return [None] * (scores - 1)
+        earlier = F.element_at(F.create_map(*[F.lit(x).cast("bigint") for pair in before.items() for x in pair]), F.col("slice").cast("bigint"))
+        within = F.coalesce(F.sum("n").over(Window.partitionBy("slice").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        ranked = ranged.withColumn("smaller", earlier + within).withColumn("score", F.expr(f"1 + ({scores} * smaller) div {total}"))
+        return list(ranked.agg(*[F.min(F.when(F.col("score") >= s, F.col(column))) for s in range(2, scores + 1)]).first())
+    finally:
+        counts.unpersist()
+
+
+def customer_scores(values: DataFrame) -> DataFrame:
+    """``values`` of customers with scores from 1 to 5 for recency, frequency and money; equal values score equally."""
+    scored = values
+    for name, column in (("recency", "last_order_date"), ("frequency", "orders"), ("monetary", "revenue")):
+        reached = [F.coalesce((F.col(column) >= F.lit(cut)).cast("int"), F.lit(0)) for cut in score_cuts(values, column)]
+        scored = scored.withColumn(f"{name}_score", (F.lit(1) + sum(reached)).cast("int"))
+    return scored

@@ -86,6 +86,14 @@ def kpi_backfill_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candidate.select(*kpi.TYPED_COLUMNS)
 
 
+def kpi_repair_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the KPI tables with values and days that earlier loads could not read."""
+    p = _kpi_pipeline(spark, tables_dir, "kpi_repair_backfill")
+    p.use_staging(table_path(tables_dir, KPI_STAGING))
+    candidate, _ = P.repair_kpis(p)
+    return candidate.select(*kpi.TYPED_COLUMNS, "repaired")
+
+
 def kpi_staging_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Promote the rebuilt staging candidate and read the current table back."""
     p = _kpi_pipeline(spark, tables_dir, "kpi_staging_promote")

@@ -73,6 +73,18 @@ def channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.channel_mix(_latest(spark, tables_dir))
 
 
+def status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which status each order had from when to when."""
+    versions = orders.read_header(orders.parse_orders(_raw(spark, tables_dir)), ("landed_at", "src"), ["order_number", "updated_at", "status"])
+    return R.status_periods(versions.where(F.col("order_number").isNotNull() & F.col("updated_at").isNotNull()))
+
+
+def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every customer by how recently, how often and for how much they bought."""
+    values = R.customer_values(_latest(spark, tables_dir)).persist()
+    return R.customer_scores(values)
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
     return R.late_arrivals(orders.headers(_raw(spark, tables_dir)), hours)
 

@@ -199,3 +199,20 @@ HOURLY_ORDER_COUNTS_SQL = "WITH " + LINES_CTE + """,
 u AS (SELECT rid, coalesce(sum(quantity), 0) AS units FROM lines GROUP BY rid)
 SELECT h.store, date_trunc('hour', h.updated_at) AS hour, count(*) AS docs, CAST(sum(coalesce(u.units, 0)) AS BIGINT) AS units
 FROM hdr h LEFT JOIN u USING (rid) WHERE h.ok AND h.updated_at IS NOT NULL GROUP BY ALL"""
+
+
+ORDER_STATUS_PERIODS_SQL = "WITH " + HEADERS_CTE + """,
+v AS (SELECT order_number, updated_at, arg_max(status_row, (landed_at, src)).s AS status
+      FROM (SELECT *, {'s': status} AS status_row FROM hdr WHERE ok AND order_number IS NOT NULL AND updated_at IS NOT NULL) GROUP BY ALL),
+m AS (SELECT *, row_number() OVER w AS n, lag(status) OVER w AS before FROM v WINDOW w AS (PARTITION BY order_number ORDER BY updated_at))
+SELECT order_number, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY order_number ORDER BY updated_at) AS valid_to, status
+FROM m WHERE n = 1 OR status IS DISTINCT FROM before"""
+
+CUSTOMER_SCORES_SQL = "WITH " + LATEST_CTE + """,
+o AS (SELECT * FROM latest WHERE customer_id IS NOT NULL AND order_date IS NOT NULL AND (status IS NULL OR status NOT IN ('cancelled', 'refunded'))),
+amounts AS (SELECT rid, sum(CAST(round(CAST(quantity AS DECIMAL(18, 0)) * CAST(unit_price AS DECIMAL(18, 6)), 2) AS DECIMAL(38, 2))) AS amount
+            FROM latest_lines WHERE quantity IS NOT NULL AND unit_price IS NOT NULL GROUP BY rid),
+c AS (SELECT customer_id, max(order_date) AS last_order_date, count(*) AS orders, CAST(coalesce(sum(amount), 0) AS DECIMAL(38, 2)) AS revenue
+      FROM o LEFT JOIN amounts USING (rid) GROUP BY customer_id)
+SELECT *, """ + ", ".join(f"CAST(1 + 5 * (rank() OVER (ORDER BY {column}) - 1) // count(*) OVER () AS INTEGER) AS {score}_score"
+                          for score, column in (("recency", "last_order_date"), ("frequency", "orders"), ("monetary", "revenue"))) + " FROM c"

@@ -283,3 +283,20 @@ def test_plain_files_are_read_whole_and_once(spark):
     feed_jobs.ingest_files(spark, folder, 2, root)
     found = feed_jobs.ingest_files(spark, folder, 2, root).collect()
     assert sorted((r["src"], r["is_valid"]) for r in found) == sorted((t, t.strip().endswith("}")) for t in texts.values())
+
+
+def test_repair_recovers_values_and_keeps_all_others(spark, odd):
+    p = P.Pipeline(spark, P.kpi_spec(), scratch("repair"), table_path(odd, "kpi_docs"))
+    p.use_staging(table_path(odd, "kpi_staging"))
+    candidate, published = P.repair_kpis(p)
+    usual = kpi.staging_from_raw(p.raw()).select(*kpi.TYPED_COLUMNS)
+    assert candidate.where("repaired").count() > 0
+    assert candidate.where("not repaired").select(*kpi.TYPED_COLUMNS).exceptAll(usual).count() == 0
+    assert p.staging().count() == (candidate if published else spark.read.parquet(table_path(odd, "kpi_staging"))).count()
+    # Made-up elements: keys in other cases, a null under the exact key, US dates and thousands commas.
+    elements = ['{"Date": "2021-08-04", "Markup": 2}', '{"date": "08/04/2021", "GROSS REVENUE": "1,234.50", "markup": "1,23"}',
+                '{"Date": null, "date": "2021-08-04"}', '{"Date": "2021-08-04", "year": 2021, "YEAR": 2020, "Gross Revenue": "12,345,678"}', '{"Date": "13/04/2021"}']
+    raw = spark.createDataFrame([('{"ts_sent": "2021-08-05 00:00:00", "store": "s", "payload": [' + ", ".join(elements) + "]}",)], "src string")
+    rows = kpi.repaired_staging(kpi.repaired_variants(kpi.payload_elements(kpi.parse_envelopes(raw), keep=())))
+    found = sorted(map(tuple, rows.select("year", "gross_revenue", "markup", "repaired").collect()), key=str)
+    assert found == [(2020, 12345678.0, None, True), (None, 1234.5, None, True), (None, None, 2.0, False)]

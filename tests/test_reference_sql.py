@@ -67,6 +67,8 @@ CASES = [
     ("order_stream_dedup", feed_jobs.order_stream_dedup, O.ORDER_VERSIONS_SQL, ()),
     ("order_hourly_stream_counts", feed_jobs.order_hourly_stream_counts, O.HOURLY_ORDER_COUNTS_SQL, ()),
     ("kpi_backfill_rebuild", feed_jobs.kpi_backfill_rebuild, K.REBUILT_KPI_STAGING_SQL, ()),
+    ("order_status_history", order_jobs.status_history, O.ORDER_STATUS_PERIODS_SQL, ()),
+    ("order_customer_rfm", order_jobs.customer_rfm, O.CUSTOMER_SCORES_SQL, ()),
     ("latest_orders", order_tables.latest_orders, O.CURRENT_ORDERS_SQL, ()),
     ("merge_daily_orders", order_tables.merge_daily_orders, O.MERGED_DAILY_ORDERS_SQL, ()),
     ("order_latest_state_stream", feed_jobs.order_latest_state_stream, O.CURRENT_ORDERS_SQL, ()),
