@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from quayside.llm.components import connected_components
-from quayside.llm.words import NOT_SPACE, Hasher, mixed, powers, text_bytes, word_hashes
+from quayside.llm.words import NOT_SPACE, Hasher, distinct, mixed, powers, text_bytes, word_hashes
 
 SKETCH = "row long, doc_id long, content long, n_shingles long, set_a long, set_b long, tokens array<int>, shingles binary"
 _WORD_BASE = 0xA24BAED4963EE407
@@ -71,7 +72,7 @@ def sketch(documents: DataFrame, settings: Settings) -> DataFrame:
                 sets = []
                 for end, count in zip(word_ends.tolist(), counts.tolist()):
                     if count >= k:
-                        sets.append(np.unique(grams[end - count : end - k + 1]))
+                        sets.append(distinct(grams[end - count : end - k + 1]))
                     elif count:  # fewer words than a shingle has: the sequence as a whole
                         sets.append(mixed(np.array([np.sum(mixed(words[end - count : end]) * factors[:count]) + np.uint64(count)])))
                     else:
@@ -106,6 +107,22 @@ def agreeing(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda total, x: total + x)
 
 
+def brief_tokens(count: int) -> Column:
+    """The last 4 bits of each of ``count`` minwise tokens, 16 of them in a number."""
+    bits = [F.shiftleft(F.col("tokens")[t].bitwiseAND(15).cast("long"), 4 * (t % 16)) for t in range(count)]
+    return F.array(*[reduce(Column.bitwiseOR, bits[i : i + 16]) for i in range(0, count, 16)])
+
+
+def may_agree(a: str, b: str, settings: Settings) -> Column:
+    """Whether two :func:`brief_tokens` leave room for ``least_agreeing`` equal tokens. Equal tokens have equal last bits, so no such pair is lost."""
+    def differing(x: Column) -> Column:
+        folded = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseOR(F.shiftrightunsigned(x, 3))
+        return F.bit_count(folded.bitwiseAND(F.lit(0x1111111111111111)))
+
+    parts = [differing(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(-(-settings.tokens // 16))]
+    return reduce(Column.__add__, parts) <= settings.tokens - settings.least_agreeing
+
+
 def further_tokens(sets: DataFrame, settings: Settings) -> DataFrame:
     """For each row the minwise tokens by which trees branch below their first: ``levels - 1`` for each bough, all by hash functions of their own."""
     n = settings.trees * settings.boughs * (settings.levels - 1)
@@ -184,7 +201,7 @@ def similar_classes(documents: DataFrame, folder: str, settings: Settings) -> tu
     grouped = written(firsts.join(shared, "node").select("row", "node", "leader"), "grouped")
     active = written(grouped.groupBy("row").count().where(F.col("count") >= settings.least_shared).select("row"), "active")
     sets = written(marked(sketches.select("row", "n_shingles", "tokens", "shingles"), written(bitmaps(active), "marks")), "sets")
-    tokens = sets.select("row", "n_shingles", "tokens")
+    tokens = sets.select("row", "n_shingles", "tokens", brief_tokens(settings.tokens).alias("brief"))
 
     def look_alike(pairs: DataFrame) -> DataFrame:
         """Pairs whose minwise tokens agree often enough to be worth the full comparison."""
@@ -208,7 +225,7 @@ def similar_classes(documents: DataFrame, folder: str, settings: Settings) -> tu
     # What is not connected yet goes down the trees.
     links = written(confirmed(written(nearest, "leaders"), sets, settings.least_percent), "leader-links")
     placed = connected(tokens.withColumn("component", F.col("row")), links, "leaders")
-    members = placed.select("row", "n_shingles", "component", F.explode(F.array(*first)).alias("at")).select("row", "n_shingles", "component", "at.tree", F.xxhash64("at").alias("node"))
+    members = placed.select("row", "n_shingles", "brief", "component", F.explode(F.array(*first)).alias("at")).select("row", "n_shingles", "brief", "component", "at.tree", F.xxhash64("at").alias("node"))
     for level in range(settings.levels):
         members = written(members, f"members-{level}")
         parts = members.groupBy("node", "component").agg(F.count("*").alias("n"))
@@ -219,9 +236,9 @@ def similar_classes(documents: DataFrame, folder: str, settings: Settings) -> tu
         inside = written(members.join(nodes, "node"), f"inside-{level}")
         # Members of a large node meet in random fours before they branch: enough to connect a dense group.
         four = F.pmod(F.xxhash64("row", F.lit(level)), F.ceil(F.col("n") / 4))
-        compared = inside.select("row", "n_shingles", "component", "largest", F.when(F.col("small"), F.col("node")).otherwise(F.xxhash64("node", four)).alias("cell"))
-        left = compared.where("component <> largest").select("cell", F.col("row").alias("x"), F.col("n_shingles").alias("size_x"), F.col("component").alias("component_x"))
-        differ = (F.col("component") != F.col("component_x")) & close_in_size("size_x", "n_shingles", settings.least_percent)
+        compared = inside.select("row", "n_shingles", "brief", "component", "largest", F.when(F.col("small"), F.col("node")).otherwise(F.xxhash64("node", four)).alias("cell"))
+        left = compared.where("component <> largest").select("cell", F.col("row").alias("x"), F.col("n_shingles").alias("size_x"), F.col("brief").alias("brief_x"), F.col("component").alias("component_x"))
+        differ = (F.col("component") != F.col("component_x")) & close_in_size("size_x", "n_shingles", settings.least_percent) & may_agree("brief_x", "brief", settings)
         pairs = left.join(compared, "cell").where(differ).select(F.least("x", "row").alias("a"), F.greatest("x", "row").alias("b")).distinct()
         alike = written(look_alike(pairs).select("a", "b"), f"pairs-{level}")
         placed = connected(placed, written(confirmed(alike, sets, settings.least_percent), f"links-{level}"), str(level))
@@ -234,7 +251,7 @@ def similar_classes(documents: DataFrame, folder: str, settings: Settings) -> tu
             boughs = F.explode(F.sequence(F.col("tree") * settings.boughs, (F.col("tree") + 1) * settings.boughs - 1))
             members = members.select("row", boughs.alias("tree"), "node")
         token = F.col("further")[F.col("tree") * (settings.levels - 1) + level]
-        members = members.join(placed, "row").select("row", "n_shingles", "component", "tree", F.xxhash64("node", "tree", token).alias("node"))
+        members = members.join(placed, "row").select("row", "n_shingles", "brief", "component", "tree", F.xxhash64("node", "tree", token).alias("node"))
     return sketches, written(classes.join(placed.select("row", "component"), "row", "left").withColumn("component", F.coalesce("component", "row")), "class-components")
 
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from quayside.llm.words import LETTERS_AND_DIGITS, Hasher, mixed, text_bytes, word_spans
+from quayside.llm.words import LETTERS_AND_DIGITS, Hasher, distinct, mixed, text_bytes, word_spans
 
 SCORE = "doc_id long, severity double, grade int, toxic boolean"
 GRADES = 4
@@ -39,7 +39,7 @@ class SeverityModel:
             if len(self.words) and len(words):
                 place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
                 hit = np.flatnonzero(self.words[place] == words)
-                found = np.unique(np.searchsorted(ends, hit, "right") * len(self.words) + place[hit])
+                found = distinct(np.searchsorted(ends, hit, "right") * len(self.words) + place[hit])
                 out[rows] = np.bincount(found // len(self.words), self.weights[found % len(self.words)], rows.stop - rows.start)
         return out
 
@@ -56,10 +56,10 @@ def hashed_texts(column: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarr
         yield rows, mixed(np.stack([whole, stem ^ np.uint64(1)], 1).ravel()), word_ends * 2
 
 
-def labelled_words(documents: DataFrame, labels: DataFrame, sample_rows: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Distinct words and the toxic label of about ``sample_rows`` labelled documents, without repeated texts.
+def labelled_words(documents: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
+    """Distinct features (``words``, 64-bit hashes) and the toxic label of about ``sample_rows`` labelled documents.
 
-    The sample depends on ``doc_id`` alone. It goes to Spark's driver, so ``sample_rows`` bounds its memory.
+    The sample depends on ``doc_id`` alone. Of texts with the same features one stays, toxic if any of them is.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     share = min(1.0, sample_rows / max(1, labels.count()))
@@ -69,56 +69,81 @@ def labelled_words(documents: DataFrame, labels: DataFrame, sample_rows: int) ->
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, words, ends in hashed_texts(batch.column("text")):
-                sets = [np.unique(found).tobytes() for found in np.split(words, ends[:-1])]
+                sets = [distinct(found).tobytes() for found in np.split(words, ends[:-1])]
                 yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), batch.column("toxic").slice(part.start, part.stop - part.start)], ["words", "toxic"])
 
-    packed = rows.mapInArrow(pack, "words binary, toxic int").toPandas().sort_values(["words", "toxic"]).drop_duplicates("words", keep="last")
-    return [np.frombuffer(raw, np.uint64) for raw in packed["words"]], packed["toxic"].to_numpy(np.int64)
+    return rows.mapInArrow(pack, "words binary, toxic int").groupBy("words").agg(F.max("toxic").alias("toxic"))
 
 
-def fit(sets: list[np.ndarray], toxic: np.ndarray, least_texts: int = 5, lift: float = 20.0, steps: int = 400) -> SeverityModel:
-    """Choose words, grade the toxic texts and fit weights and cuts.
+def telling_words(texts: DataFrame, least_texts: int = 5, lift: float = 20.0) -> np.ndarray:
+    """Sorted features that ``least_texts`` toxic texts hold and that are ``lift`` times as frequent in them as in others.
 
-    A word is chosen if ``least_texts`` toxic texts hold it and it is ``lift`` times as frequent in
-    them as in others. Toxic texts with up to 2, up to 5 and more chosen words have the grades 1, 2
-    and 3; all others have grade 0. Without toxic or without other texts nothing is toxic.
+    Texts are counted for each feature in Spark; only the chosen ones, a small part of the sample's, come back.
     """
-    empty = SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(GRADES - 1, 50.0))
-    if not len(toxic) or toxic.min() == toxic.max():
-        return empty
-    flat = np.concatenate(sets)
-    text = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    words, place = np.unique(flat, return_inverse=True)
-    in_toxic = np.bincount(place, toxic[text], len(words))
-    in_clean = np.bincount(place, 1 - toxic[text], len(words))
-    chosen = (in_toxic >= least_texts) & (in_toxic / toxic.sum() >= lift * (in_clean + 0.5) / (1 - toxic).sum())
-    if not chosen.any():
-        return empty
-    number = np.cumsum(chosen) - 1
-    keep = chosen[place]
-    row, column = text[keep], number[place[keep]]
-    marks = np.bincount(row, minlength=len(sets))
+    toxic, clean = texts.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
+    if not toxic or not clean:
+        return np.zeros(0, np.uint64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = batch.column("words").to_pylist()
+            words, place = np.unique(np.frombuffer(b"".join(raw), np.uint64), return_inverse=True)
+            labels = np.repeat(batch.column("toxic").to_numpy(), [len(r) // 8 for r in raw])
+            counts = [np.bincount(place, labels == label, len(words)).astype(np.int64) for label in (1, 0)]
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *map(pa.array, counts)], ["word", "in_toxic", "in_clean"])
+
+    counts = texts.mapInArrow(count, "word long, in_toxic long, in_clean long").groupBy("word").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
+    chosen = counts.where((F.col("in_toxic") >= least_texts) & (F.col("in_toxic") / toxic >= lift * (F.col("in_clean") + 0.5) / clean))
+    return np.sort(chosen.select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64))
+
+
+def held_words(texts: DataFrame, words: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each text the places in ``words`` of those that it holds, and its label."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.flatnonzero(np.isin(words, np.frombuffer(raw, np.uint64), assume_unique=True)).astype(np.int32).tobytes() for raw in batch.column("words").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), batch.column("toxic")], ["held", "toxic"])
+
+    rows = texts.mapInArrow(keep, "held binary, toxic int").toPandas().sort_values(["held", "toxic"])
+    return [np.frombuffer(raw, np.int32) for raw in rows["held"]], rows["toxic"].to_numpy(np.int64)
+
+
+def fit(words: np.ndarray, held: list[np.ndarray], toxic: np.ndarray, steps: int = 400) -> SeverityModel:
+    """Grade the toxic texts and fit a weight for each of ``words`` and the cuts between grades.
+
+    Labels only say whether a text is toxic. Its grade follows from how many of the words it holds: toxic texts with
+    up to 2, up to 5 and more of them have the grades 1, 2 and 3; all others have grade 0. Without words nothing is toxic.
+    """
+    if not len(words):
+        return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(GRADES - 1, 50.0))
+    marks = np.array([len(h) for h in held])
+    row, column = np.repeat(np.arange(len(held)), marks), np.concatenate(held)
     grade = np.where(toxic == 1, 1 + (marks > 2) + (marks > 5), 0)
     above = grade[:, None] > np.arange(GRADES - 1)
 
     # Adam on the mean log loss of all cuts; cuts are kept in order by positive gaps.
-    theta = np.concatenate([np.ones(int(chosen.sum())), [1.0, 0.5, 0.5]])
+    theta = np.concatenate([np.ones(len(words)), [1.0, 0.5, 0.5]])
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
         weights, gaps = theta[: 1 - GRADES], np.concatenate([theta[1 - GRADES :][:1], np.exp(theta[2 - GRADES :])])
-        strength = np.bincount(row, weights[column], len(sets))
+        strength = np.bincount(row, weights[column], len(held))
         error = 1 / (1 + np.exp(-np.clip(strength[:, None] - np.cumsum(gaps), -50, 50))) - above
         slope_cuts = -np.cumsum(error.sum(0)[::-1])[::-1] * np.concatenate([[1.0], gaps[1:]])
-        slope = np.concatenate([np.bincount(column, error.sum(1)[row], len(weights)) + 0.05 * weights, slope_cuts]) / len(sets)
+        slope = np.concatenate([np.bincount(column, error.sum(1)[row], len(weights)) + 0.05 * weights, slope_cuts]) / len(held)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         theta = theta - 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
     cuts = np.cumsum(np.concatenate([theta[1 - GRADES :][:1], np.exp(theta[2 - GRADES :])]))
-    return SeverityModel(words[chosen], theta[: 1 - GRADES], cuts)
+    return SeverityModel(words, theta[: 1 - GRADES], cuts)
 
 
 def train(documents: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -> SeverityModel:
     """A model from about ``sample_rows`` rows of ``labels`` (``doc_id``, ``toxic``) and their documents."""
-    return fit(*labelled_words(documents, labels, sample_rows))
+    texts = labelled_words(documents, labels, sample_rows).persist()
+    try:
+        words = telling_words(texts)
+        return fit(words, *(held_words(texts, words) if len(words) else ([], np.zeros(0, np.int64))))
+    finally:
+        texts.unpersist()
 
 
 def score(documents: DataFrame, model: SeverityModel, least_chance: float = 0.5) -> DataFrame:

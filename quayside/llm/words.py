@@ -119,3 +119,9 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     hashes = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0x7FB5D329728EA185)
     hashes = (hashes ^ hashes >> np.uint64(27)) * np.uint64(0x81DADEF4BC2DD44D)
     return hashes ^ hashes >> np.uint64(33)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; much faster than ``np.unique`` for large integers."""
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered

@@ -136,7 +136,7 @@ def test_short_and_unspaced_items_are_found():
     assert sorted(benchmark.matches(data, ends)) == [(0, 0, 1, 0), (2, 1, 2, 1), (3, 2, 6, 0), (6, 4, 1, 0)]
 
 
-def test_severity_on_held_out_texts():
+def test_severity_on_held_out_texts(spark):
     rng = random.Random(2)
     common, bad = words_of(300, 5), [f"slur{i:02d}" for i in range(12)]  # stand-ins for offensive words
     def text(n_bad):
@@ -144,17 +144,18 @@ def test_severity_on_held_out_texts():
         rng.shuffle(words)
         return " ".join(words)
     counts = [rng.choice((0, 0, 0, 1, 3, 8)) for _ in range(1200)]
-    texts = [text(n) for n in counts]
-    sets = []
-    for rows, words, ends in toxicity.hashed_texts(pa.array(texts[:800])):
-        sets += [np.unique(s) for s in np.split(words, ends[:-1])]
-    model = toxicity.fit(sets, np.array([int(n > 0) for n in counts[:800]]))
-    exceed = model.exceed(model.strengths(pa.array(texts[800:])))
-    assert np.mean((exceed[:, 0] >= 0.5) == (np.array(counts[800:]) > 0)) > 0.97
-    severity = exceed.sum(1)
-    assert (np.diff(exceed, axis=1) <= 0).all()
-    assert [np.mean(severity[np.array(counts[800:]) == n]) for n in (0, 1, 3, 8)] == sorted(np.mean(severity[np.array(counts[800:]) == n]) for n in (0, 1, 3, 8))
-    nothing = toxicity.fit([np.zeros(0, np.uint64)], np.array([0]))
+    rows = [(i, text(n), "x", 1) for i, n in enumerate(counts)] + [(5000, None, "x", 1), (5001, "", None, 1)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, words string, toxic int")
+    labels = spark.createDataFrame([(i, int(n > 0)) for i, n in enumerate(counts[:800])] + [(5000, 0), (None, 1), (7, None), (5001, 0)], "doc_id long, toxic int")
+    model = toxicity.train(documents, labels)
+    found = {r.doc_id: r for r in toxicity.score(documents, model).collect()}
+    held_out = range(800, 1200)
+    assert np.mean([found[i].toxic == (counts[i] > 0) for i in held_out]) > 0.97
+    means = [np.mean([found[i].severity for i in held_out if counts[i] == n]) for n in (0, 1, 3, 8)]
+    assert means == sorted(means) and not found[5000].toxic and not found[5001].toxic
+    kept = toxicity.without_toxic(documents, model)
+    assert kept.columns == documents.columns and {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if not r.toxic}
+    nothing = toxicity.train(documents, labels.where("toxic = 0"))
     assert nothing.exceed(nothing.strengths(pa.array(["", None]))).max() < 0.5
 
 
