@@ -192,7 +192,7 @@ def discount_of(once: int, twice: int) -> float:
 
 
 def score_documents(documents: DataFrame, held_out: Column, folder: str, sweeps: int = 3, averaged: int = 2,
-                    block_bytes: int = 1 << 22, bucket_tokens: int = 1 << 20) -> DataFrame:
+                    block_bytes: int = 6 << 20, bucket_tokens: int = 1 << 20) -> DataFrame:
     """Score all rows of ``documents`` (``doc_id``, ``text``) by a model of those for which ``held_out`` is not true.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case; the end of a text
@@ -203,9 +203,11 @@ def score_documents(documents: DataFrame, held_out: Column, folder: str, sweeps:
     spark = documents.sparkSession
 
     def written(frame: DataFrame, name: str) -> DataFrame:
-        spark.sparkContext._jvm.System.gc()  # Spark deletes the shuffle files of earlier steps when the driver collects these
+        schema = frame.schema
         frame.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
+        del frame
+        spark.sparkContext._jvm.System.gc()  # Spark deletes a step's shuffle files once the driver has collected its plan
+        return spark.read.schema(schema).parquet(f"{folder}/{name}")
 
     blocks = written(blocks_of(documents, held_out, block_bytes), "blocks")
     n_tokens, trained = blocks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_trained"), F.lit(0))).first()
@@ -300,5 +302,6 @@ def score_documents(documents: DataFrame, held_out: Column, folder: str, sweeps:
     replies = needed[0]
     for state in needed[1:]:
         replies = replies.unionByName(state)
-    spark.sparkContext._jvm.System.gc()
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/guests")
+    done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(done, True)  # only the sweeps needed it
     return together(replies, score, SCORES, blocks.drop("counts")).withColumn("train_tokens", F.lit(int(trained)).cast("long"))
