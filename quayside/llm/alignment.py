@@ -204,6 +204,13 @@ def align_documents(documents: DataFrame, path_a: str, path_b: str) -> DataFrame
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.when(text != "", F.concat(F.lit(" "), text)).alias("text")).mapInArrow(rows, ALIGNED)
 
 
+def parts_of(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few rows, since the links of a row take more memory once they are numbers."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def link_counts(aligned: DataFrame, size_a: int, size_b: int) -> DataFrame:
     """How often each id pair is linked (``link``, ``n``) in all of ``aligned``.
 
@@ -213,7 +220,7 @@ def link_counts(aligned: DataFrame, size_a: int, size_b: int) -> DataFrame:
     kind = link_type(size_a * size_b)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts_of(batches):
             links, n = np.unique(np.frombuffer(b"".join(batch.column("links").to_pylist()), kind), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(links.astype(np.int64)), pa.array(n)], ["link", "n"])
 
@@ -232,7 +239,7 @@ def link_agreement(aligned: DataFrame, size_a: int, size_b: int) -> DataFrame:
     best, kind = n == highest[known % size_b], link_type(size_a * size_b)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts_of(batches):
             raw = batch.column("links").to_pylist()
             place = np.searchsorted(known, np.frombuffer(b"".join(raw), kind).astype(np.int64))
             ends = np.cumsum([len(r) for r in raw]) // np.dtype(kind).itemsize
