@@ -75,7 +75,7 @@ class Aligner:
     ``cache_words`` bounds the memory of the cache, never the result.
     """
 
-    def __init__(self, path_a: str, path_b: str, cache_words: int = 350_000) -> None:
+    def __init__(self, path_a: str, path_b: str, cache_words: int = 250_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
