@@ -28,7 +28,7 @@ BLOCKS = "block long, doc_ids binary, held_out binary, ends binary, tokens binar
 SLICES = "bucket long, block long, keys binary, values binary"
 REPLIES = "block long, step int, bucket long, values binary, totals array<long>"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text, which no word hashes to by design
+END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text; a word has this hash once in 2 ** 64
 STRENGTH = 1.0
 ONE_BY_ONE = 8
 
