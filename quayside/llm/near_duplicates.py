@@ -190,6 +190,18 @@ def similar_classes(documents: DataFrame, folder: str, settings: Settings) -> tu
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
+    caches: list[DataFrame] = []
+
+    def cached(frame: DataFrame) -> DataFrame:
+        """A small step between two written ones; its size is known to the joins that follow, and a lost part is made again."""
+        caches.append(frame.persist())
+        frame.count()
+        return frame
+
+    def release() -> None:
+        while caches:
+            caches.pop().unpersist()
+
     sketches = written(sketch(documents, settings), "sketches")
     classes = written(sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("row").alias("row"), F.min("doc_id").alias("doc_id")), "classes")
 
@@ -197,9 +209,9 @@ def similar_classes(documents: DataFrame, folder: str, settings: Settings) -> tu
     first = [F.struct(F.lit(t).alias("tree"), F.col("tokens")[t].alias("token")) for t in range(settings.trees)]
     paths = sketches.select("row", "tokens").join(classes.select("row"), "row")
     firsts = paths.select("row", F.explode(F.array(*first)).alias("node")).select("row", F.xxhash64("node").alias("node"))
-    shared = written(firsts.groupBy("node").agg(F.count("*").alias("n"), F.min("row").alias("leader")).where("n > 1"), "shared")
+    shared = cached(firsts.groupBy("node").agg(F.count("*").alias("n"), F.min("row").alias("leader")).where("n > 1"))
     grouped = written(firsts.join(shared, "node").select("row", "node", "leader"), "grouped")
-    active = written(grouped.groupBy("row").count().where(F.col("count") >= settings.least_shared).select("row"), "active")
+    active = grouped.groupBy("row").count().where(F.col("count") >= settings.least_shared)
     sets = written(marked(sketches.select("row", "n_shingles", "tokens", "shingles"), written(bitmaps(active), "marks")), "sets")
     tokens = sets.select("row", "n_shingles", "tokens", brief_tokens(settings.tokens).alias("brief"))
 
@@ -215,43 +227,54 @@ def similar_classes(documents: DataFrame, folder: str, settings: Settings) -> tu
 
     def connected(placed: DataFrame, links: DataFrame, name: str) -> DataFrame:
         """The rows of ``placed`` with the components that ``links`` merge; only components that gained a link are worked on."""
-        if not links.take(1):
-            return placed
         end = lambda side: placed.select(F.col("row").alias(side), F.col("component").alias(f"component_{side}"))
         merged = links.join(end("a"), "a").join(end("b"), "b").select(F.col("component_a").alias("a"), F.col("component_b").alias("b")).distinct()
         moved = connected_components(merged, f"{folder}/components-{name}").select(F.col("node").alias("component"), F.col("component").alias("merged"))
         return written(placed.join(moved, "component", "left").withColumn("component", F.coalesce("merged", "component")).drop("merged"), f"placed-{name}")
 
     # What is not connected yet goes down the trees.
-    links = written(confirmed(written(nearest, "leaders"), sets, settings.least_percent), "leader-links")
+    links = written(confirmed(cached(nearest), sets, settings.least_percent), "leader-links")
     placed = connected(tokens.withColumn("component", F.col("row")), links, "leaders")
-    members = placed.select("row", "n_shingles", "brief", "component", F.explode(F.array(*first)).alias("at")).select("row", "n_shingles", "brief", "component", "at.tree", F.xxhash64("at").alias("node"))
-    for level in range(settings.levels):
-        members = written(members, f"members-{level}")
-        parts = members.groupBy("node", "component").agg(F.count("*").alias("n"))
-        sizes = parts.groupBy("node").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"), F.max(F.struct("n", "component")).alias("largest"))
+    release()
+    n_classes, waiting = placed.count(), []
+    # The first two levels are worked on alone; few members stay in large nodes below them, so the rest is one step.
+    steps = [r for r in (range(1), range(1, 2), range(2, settings.levels)) if r.start < settings.levels]
+    members = placed.select("row", "n_shingles", "brief", "component", F.explode(F.array(*first)).alias("at")).select("row", "n_shingles", "brief", "component", "at.tree", F.array(F.xxhash64("at")).alias("path"))
+    for levels, below in zip(steps, [*steps[1:], None]):
+        at = written(members, f"members-{levels.start}").select("*", F.posexplode("path").alias("depth", "node")).withColumn("parent", F.get("path", F.col("depth") - 1)).drop("path")
+        parts = at.groupBy("node", "component").agg(F.count("*").alias("n"), F.min("parent").alias("parent"), F.min("depth").alias("depth"))
+        sizes = parts.groupBy("node").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"), F.max(F.struct("n", "component")).alias("largest"), F.min("parent").alias("parent"), F.min("depth").alias("depth"))
         across = (F.col("n") * F.col("n") - F.col("squares")) / 2  # pairs of members that aren't connected yet
-        small = (across <= settings.node_size * F.col("n")) if level < settings.levels - 1 else F.lit(True)
-        nodes = written(sizes.where("n * n > squares").select("node", "n", F.col("largest.component").alias("largest"), small.alias("small")), f"nodes-{level}")
-        inside = written(members.join(nodes, "node"), f"inside-{level}")
+        small = (across <= settings.node_size * F.col("n")) | (F.col("depth") == settings.levels - 1 - levels.start)
+        nodes = cached(sizes.where("n * n > squares").select("node", "n", "parent", F.col("largest.component").alias("largest"), small.alias("small")))
+        if len(levels) > 1:  # what lies below a small node has been compared there
+            large = nodes.where("not small").select(F.col("node").alias("parent"))
+            nodes = cached(nodes.where("parent is null").unionByName(nodes.join(large, "parent", "left_semi").select(nodes.columns)))
+        inside = written(at.drop("parent").join(nodes.drop("parent"), "node"), f"inside-{levels.start}")
         # Members of a large node meet in random fours before they branch: enough to connect a dense group.
-        four = F.pmod(F.xxhash64("row", F.lit(level)), F.ceil(F.col("n") / 4))
+        four = F.pmod(F.xxhash64("row", F.col("depth") + levels.start), F.ceil(F.col("n") / 4))
         compared = inside.select("row", "n_shingles", "brief", "component", "largest", F.when(F.col("small"), F.col("node")).otherwise(F.xxhash64("node", four)).alias("cell"))
         left = compared.where("component <> largest").select("cell", F.col("row").alias("x"), F.col("n_shingles").alias("size_x"), F.col("brief").alias("brief_x"), F.col("component").alias("component_x"))
         differ = (F.col("component") != F.col("component_x")) & close_in_size("size_x", "n_shingles", settings.least_percent) & may_agree("brief_x", "brief", settings)
         pairs = left.join(compared, "cell").where(differ).select(F.least("x", "row").alias("a"), F.greatest("x", "row").alias("b")).distinct()
-        alike = written(look_alike(pairs).select("a", "b"), f"pairs-{level}")
-        placed = connected(placed, written(confirmed(alike, sets, settings.least_percent), f"links-{level}"), str(level))
+        waiting.append(written(confirmed(cached(look_alike(pairs).select("a", "b")), sets, settings.least_percent), f"links-{levels.start}"))
+        release()
+        # Merging components only saves comparisons, so it waits for links enough to be worth the steps it takes.
+        if 10 * sum(links.count() for links in waiting) > n_classes:
+            placed, waiting = connected(placed, reduce(DataFrame.unionAll, waiting), str(levels.start)), []
         members = inside.where("not small").select("row", "tree", "node")
-        if not members.take(1):
+        if below is None or not members.take(1):
             break
-        if level == 0:
+        if levels.start == 0:
             large = written(bitmaps(members), "large")
             placed = written(placed.drop("tokens").join(further_tokens(marked(sets.select("row", "shingles"), large), settings), "row", "left"), "placed-further")
             boughs = F.explode(F.sequence(F.col("tree") * settings.boughs, (F.col("tree") + 1) * settings.boughs - 1))
             members = members.select("row", boughs.alias("tree"), "node")
-        token = F.col("further")[F.col("tree") * (settings.levels - 1) + level]
-        members = members.join(placed, "row").select("row", "n_shingles", "brief", "component", "tree", F.xxhash64("node", "tree", token).alias("node"))
+        tokens_below = F.slice("further", F.col("tree") * (settings.levels - 1) + below.start, F.lit(len(below)))
+        path = F.aggregate(tokens_below, F.array("node"), lambda nodes_, token: F.concat(nodes_, F.array(F.xxhash64(F.element_at(nodes_, -1), "tree", token))))
+        members = members.join(placed, "row").select("row", "n_shingles", "brief", "component", "tree", F.slice(path, 2, len(below)).alias("path"))
+    if any(links.take(1) for links in waiting):
+        placed = connected(placed, reduce(DataFrame.unionAll, waiting), "last")
     return sketches, written(classes.join(placed.select("row", "component"), "row", "left").withColumn("component", F.coalesce("component", "row")), "class-components")
 
 
