@@ -204,6 +204,20 @@ def test_similar_pairs_stay_together_down_to_the_last_level(spark):
     assert together.any(1).mean() > 0.98
 
 
+def test_pairs_in_large_nodes_are_linked(spark):
+    """With nodes that count as large at once, pairs must be found on the deeper levels; the texts share a template and are made up."""
+    rng, template, texts = random.Random(9), words_of(250, 8), []
+    for pair in range(60):
+        first = template + words_of(50, 3000 + pair)
+        second = list(first)
+        for place in rng.sample(range(260, 298), 3):
+            second[place] = f"changed{pair}"
+        texts += [" ".join(first), " ".join(second)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, new_run_folder(spark, "test-deep"), near_duplicates.Settings(node_size=1)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     folder = new_run_folder(spark, "test-empty")
