@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 from quayside.operators.order_reports import not_status
 
 
+def basket_orders(latest: DataFrame) -> DataFrame:
+    """The orders that count as baskets, those without product lines included."""
+    return latest.where(not_status(["cancelled"]))
+
+
 def baskets(latest: DataFrame) -> DataFrame:
     """``(basket, sku)`` rows: distinct non-null skus of each current, not-cancelled order."""
-    kept = latest.where(not_status(["cancelled"]))
-    return (kept.select(F.col("order_number").alias("basket"), F.inline(F.col("lines")))
+    return (basket_orders(latest).select(F.col("order_number").alias("basket"), F.inline(F.col("lines")))
             .where(F.col("sku").isNotNull()).select("basket", "sku").distinct())
 
 
@@ -41,13 +45,16 @@ def pair_counts(items: DataFrame, min_count: int) -> DataFrame:
     return counts.where(F.col("baskets") >= min_count)
 
 
-def frequent_itemsets(items: DataFrame, min_support: float, max_size: int | None = None) -> DataFrame:
+def frequent_itemsets(items: DataFrame, min_support: float, max_size: int | None = None,
+                      n_baskets: int | None = None) -> DataFrame:
     """Every sku set contained in at least ``min_support`` of the baskets.
 
+    ``items`` has no rows for empty baskets; ``n_baskets`` counts them too, where they matter.
     Columns: ``items`` (sorted array), ``size``, ``baskets``. The loop runs once per set
     size; each level's contained sets are persisted because the next level joins them.
     """
-    n_baskets = items.select("basket").distinct().count()
+    if n_baskets is None:
+        n_baskets = items.select("basket").distinct().count()
     min_count = max(1, math.ceil(min_support * n_baskets - 1e-9))
     frequent1 = _frequent_items(items, min_count)
     pruned = items.join(frequent1.select("sku"), "sku", "left_semi").persist()

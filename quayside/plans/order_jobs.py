@@ -124,7 +124,9 @@ def sku_pair_counts(spark: SparkSession, tables_dir: str, min_baskets: int = 20)
 
 
 def sku_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.002) -> DataFrame:
-    return B.frequent_itemsets(B.baskets(_latest(spark, tables_dir)), min_support)
+    """Sku sets bought together in at least ``min_support`` of all orders that are not cancelled."""
+    latest = _latest(spark, tables_dir)
+    return B.frequent_itemsets(B.baskets(latest), min_support, n_baskets=B.basket_orders(latest).count())
 
 
 def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -230,3 +230,14 @@ def test_pair_counts_and_itemsets_match_brute_force(spark):
     got_sets = {tuple(r["items"]): r["baskets"]
                 for r in baskets.frequent_itemsets(items, min_count / 300).collect()}
     assert got_sets == expected_sets
+
+
+def test_orders_without_lines_count_as_baskets(spark):
+    line = [("a", 1, 1.0)]
+    latest = spark.createDataFrame(
+        [("1", "paid", line), ("2", "paid", line), ("3", "paid", []), ("4", None, None), ("5", "cancelled", line)],
+        "order_number string, status string, lines array<struct<sku:string,quantity:bigint,unit_price:double>>")
+    items, n = baskets.baskets(latest), baskets.basket_orders(latest).count()
+    assert n == 4
+    assert [r["baskets"] for r in baskets.frequent_itemsets(items, 0.5, n_baskets=n).collect()] == [2]
+    assert baskets.frequent_itemsets(items, 0.6, n_baskets=n).count() == 0
