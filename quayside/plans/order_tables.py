@@ -54,13 +54,11 @@ def merge_days(table: BucketedTable, raw: DataFrame, folder: str) -> dict[str, l
     """Merge order documents day by day (by landing time, in UTC) into a table with ``CURRENT_SCHEMA``.
 
     A document replaces its order's row unless the row is newer. All days are parsed at once and
-    kept in ``folder``; each is then merged and published by itself. Returns the buckets rewritten for each day.
+    kept in ``folder``; the table is published after each. Returns the buckets changed by each day.
     """
     days = raw.withColumn("day", F.date_format("landed_at", "yyyy-MM-dd"))
-    orders.current_orders(orders.latest_versions(days, ("day",)), ("day",)).hint("rebalance", "day").write.partitionBy("day").parquet(folder)
-    names = sorted(name.removeprefix("day=") for name in table.store.folders(folder))
-    rule = newest(["updated_at"], ["order_number"])
-    return {day: table.merge(table.spark.read.schema(CURRENT_SCHEMA).parquet(f"{folder}/day={day}"), rule) for day in names}
+    orders.current_orders(orders.latest_versions(days, ("day",)), ("day",)).write.parquet(folder)
+    return table.merge_series(table.spark.read.schema(f"day string, {CURRENT_SCHEMA}").parquet(folder), "day", ["updated_at"])
 
 
 def merge_daily_orders(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -68,3 +68,39 @@ def test_each_day_rewrites_the_buckets_of_its_own_orders(spark, odd):
     first = rows_of(table.read())
     T.merge_days(table, raw, new_run_folder(spark, "test-order-days"))
     assert rows_of(table.read()) == first
+
+
+def test_a_series_is_written_once_and_stands_at_its_last_published_step(spark, table, monkeypatch):
+    batches = spark.createDataFrame([("a", "7", 2, "new"), ("a", "300", 5, "added"), ("b", "7", 1, "too old"), ("b", "8", 1, "as old"),
+                                     ("c", "7", 3, "newest"), ("c", "300", None, "unknown age")], f"step string, {table.schema}")
+    changed = "item in ('7', '8', '300')"
+    publish, written = table.store.publish, len(table.store.folders(f"{table.store.root}/tables/stock"))
+
+    def stop_at_c(versions, *more):
+        if "c" in versions.values():
+            raise RuntimeError("stopped")
+        return publish(versions, *more)
+
+    monkeypatch.setattr(table.store, "publish", stop_at_c)
+    with pytest.raises(RuntimeError, match="stopped"):
+        table.merge_series(batches, "step", ["seen"])
+    assert len(table.store.folders(f"{table.store.root}/tables/stock")) == written + 1
+    assert rows_of(table.read().where(changed)) == [("300", 5, "added"), ("7", 2, "new"), ("8", 1, "as old")]
+    monkeypatch.undo()
+    for _ in range(2):
+        assert set(table.merge_series(batches, "step", ["seen"])) == {"a", "b", "c"}
+        assert rows_of(table.read().where(changed)) == [("300", 5, "added"), ("7", 3, "newest"), ("8", 1, "as old")]
+        assert table.read().count() == 201
+    table.merge(batches.where("item = '7'").drop("step").limit(1), lambda rows, batch: rows)
+    assert table.read().count() == 201 and len(table._steps()) == 1
+
+
+def test_days_are_merged_without_writing_the_table_for_each(spark):
+    table = BucketedTable(TableStore(spark, new_run_folder(spark, "test-few-writes")), "orders", T.CURRENT_SCHEMA, ["order_number"], buckets=2)
+    # Order documents made up for this test: one order, resent on three days.
+    raw = spark.range(3).selectExpr("concat('2025-01-0', id + 1) day").selectExpr(
+        "'f' file_name", "1 line_no", "cast(concat(day, ' 10:00:00') as timestamp) landed_at",
+        """concat('{"order_number": "1", "status": "', day, '", "updated_at": "', day, 'T09:00:00Z"}') src""")
+    assert list(T.merge_days(table, raw, new_run_folder(spark, "test-few-writes-days"))) == ["2025-01-01", "2025-01-02", "2025-01-03"]
+    assert [r.status for r in table.read().collect()] == ["2025-01-03"]
+    assert len(table.store.folders(f"{table.store.root}/tables/orders")) == 1
