@@ -115,8 +115,5 @@ class BucketedTable:
         # No step of the series is published yet, so this switch leaves the table's rows as they are.
         self.store.publish_written({self._entry(b): f"{path}/{BUCKET}={b}" for b in buckets})
         used = {p.rsplit("/", 2)[1] for p in self._paths().values()}
-        over: dict[str, str | None] = {n: None for n in self._steps() if n.rsplit("/", 1)[1] not in used}
-        for name in touched:
-            self.store.publish({**over, f"{self.name}.step/{series}": name})
-            over = {}
+        self.store.publish_in_turn(f"{self.name}.step/{series}", list(touched), [n for n in self._steps() if n.rsplit("/", 1)[1] not in used])
         return touched

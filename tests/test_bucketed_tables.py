@@ -74,23 +74,24 @@ def test_a_series_is_written_once_and_stands_at_its_last_published_step(spark, t
     batches = spark.createDataFrame([("a", "7", 2, "new"), ("a", "300", 5, "added"), ("b", "7", 1, "too old"), ("b", "8", 1, "as old"),
                                      ("c", "7", 3, "newest"), ("c", "300", None, "unknown age")], f"step string, {table.schema}")
     changed = "item in ('7', '8', '300')"
-    publish, written = table.store.publish, len(table.store.folders(f"{table.store.root}/tables/stock"))
+    publish, written = table.store.publish_in_turn, len(table.store.folders(f"{table.store.root}/tables/stock"))
 
-    def stop_at_c(versions, *more):
-        if "c" in versions.values():
-            raise RuntimeError("stopped")
-        return publish(versions, *more)
+    def stop_at_c(name, versions, without):
+        publish(name, versions[:versions.index("c")], without)
+        raise RuntimeError("stopped")
 
-    monkeypatch.setattr(table.store, "publish", stop_at_c)
+    monkeypatch.setattr(table.store, "publish_in_turn", stop_at_c)
     with pytest.raises(RuntimeError, match="stopped"):
         table.merge_series(batches, "step", ["seen"])
     assert len(table.store.folders(f"{table.store.root}/tables/stock")) == written + 1
     assert rows_of(table.read().where(changed)) == [("300", 5, "added"), ("7", 2, "new"), ("8", 1, "as old")]
     monkeypatch.undo()
+    entries = len(table.store.folders(f"{table.store.root}/_manifest"))
     for _ in range(2):
         assert set(table.merge_series(batches, "step", ["seen"])) == {"a", "b", "c"}
         assert rows_of(table.read().where(changed)) == [("300", 5, "added"), ("7", 3, "newest"), ("8", 1, "as old")]
         assert table.read().count() == 201
+    assert len(table.store.folders(f"{table.store.root}/_manifest")) == entries + 2 * (1 + 3)
     table.merge(batches.where("item = '7'").drop("step").limit(1), lambda rows, batch: rows)
     assert table.read().count() == 201 and len(table._steps()) == 1
 
