@@ -270,6 +270,16 @@ def test_every_released_run_has_its_own_log_rows(spark, odd):
         assert {r["rule"]: r for r in logged[f"run-{n}-order_lines"]["results"]} == report
 
 
+def test_a_run_is_stored_in_one_file(spark, odd):
+    folder = scratch("run-files")
+    spark.read.parquet(table_path(odd, "order_docs")).repartition(6).write.parquet(f"{folder}/raw")
+    p = P.Pipeline(spark, P.order_spec(1000), f"{folder}/tables", f"{folder}/raw")
+    p.use_staging(table_path(odd, "order_items_staging"))
+    p.incremental()
+    files = p.processed_history().read().select("run", F.input_file_name().alias("file")).distinct().groupBy("run").count().collect()
+    assert len(files) > 1 and {r["count"] for r in files} == {1}
+
+
 def test_plain_files_are_read_whole_and_once(spark):
     # Documents are made up for the test: several lines, white space, Unicode, malformed and empty text.
     folder, root = scratch("plain"), scratch("plain-raw")
