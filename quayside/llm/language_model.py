@@ -34,15 +34,18 @@ ONE_BY_ONE = 8
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Numbers from 0 on as bytes, all lowest bytes first; a leading byte says how many each number takes."""
+    """Numbers from 0 on as compressed bytes, all lowest bytes first; before them, how many bytes a number takes and how many there are."""
     values = np.ascontiguousarray(values, "<i8")
     width = (int(values.view(np.uint64).max(initial=1)).bit_length() + 7) // 8
-    return bytes([width]) + values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    planes = values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return bytes([width]) + len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpacked(raw: bytes) -> np.ndarray:
-    values = np.zeros(((len(raw) - 1) // raw[0], 8), np.uint8)
-    values[:, : raw[0]] = np.frombuffer(raw, np.uint8, offset=1).reshape(raw[0], -1).T
+    width, size = raw[0], int.from_bytes(raw[1:9], "little")
+    values = np.zeros((size // width, 8), np.uint8)
+    if size:
+        values[:, :width] = np.frombuffer(pa.decompress(raw[9:], size, "zstd"), np.uint8).reshape(width, -1).T
     return values.view("<i8").ravel()
 
 
@@ -92,18 +95,17 @@ class Block:
         return np.bincount(self.pair[learnt], minlength=len(self.keys))
 
 
-def sliced(block: int, keys: np.ndarray, values: np.ndarray, buckets: int, key_bits: int = 64) -> pa.RecordBatch:
+def sliced(block: int, keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Keys and their ``values`` (a row for each kind of value), in rising order and cut by bucket.
 
-    Only ``key_bits`` of each key are sent. With the bucket's number, 48 are enough to tell about a million keys apart.
+    Each key is sent as its distance from the one before, which takes fewer bytes.
     """
     order = np.argsort(keys)
     keys, values = keys[order], values[:, order]
     bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     found, first = np.unique(bucket, return_index=True)
     spans = list(zip(first.tolist(), [*first[1:].tolist(), len(keys)]))
-    sent = keys & np.uint64((1 << key_bits) - 1)
-    return pa.RecordBatch.from_arrays([pa.array(found), pa.array([block] * len(found), pa.int64()), pa.array([packed(sent[i:j].view(np.int64)) for i, j in spans]),
+    return pa.RecordBatch.from_arrays([pa.array(found), pa.array([block] * len(found), pa.int64()), pa.array([packed(np.diff(keys[i:j], prepend=np.uint64(0)).view(np.int64)) for i, j in spans]),
                                        pa.array([packed(values[:, i:j].ravel()) for i, j in spans])], ["bucket", "block", "keys", "values"])
 
 
@@ -114,7 +116,7 @@ def totals(slices: DataFrame, step: int, kinds: int, finish: Callable[[np.ndarra
     results. Each bucket also says once what its keys' results add up to.
     """
     def merge(table: pa.Table) -> pa.Table:
-        raw = [unpacked(k).view(np.uint64) for k in table.column("keys").to_pylist()]
+        raw = [np.cumsum(unpacked(k).view(np.uint64), dtype=np.uint64) for k in table.column("keys").to_pylist()]
         sizes = np.array([len(k) for k in raw])
         keys = np.concatenate(raw)
         values = np.concatenate([unpacked(v).reshape(-1, n) for v, n in zip(table.column("values").to_pylist(), sizes)], 1)
@@ -202,11 +204,16 @@ def score_documents(documents: DataFrame, held_out: Column, folder: str, sweeps:
     """
     spark = documents.sparkSession
 
+    def free_shuffles() -> None:
+        """Spark deletes a step's shuffle files once the driver has collected its plan."""
+        spark.sparkContext._jvm.System.gc()
+
     def written(frame: DataFrame, name: str) -> DataFrame:
+        free_shuffles()  # again: right after a step, Spark's listeners may still hold its plan
         schema = frame.schema
         frame.write.parquet(f"{folder}/{name}")
         del frame
-        spark.sparkContext._jvm.System.gc()  # Spark deletes a step's shuffle files once the driver has collected its plan
+        free_shuffles()
         return spark.read.schema(schema).parquet(f"{folder}/{name}")
 
     blocks = written(blocks_of(documents, held_out, block_bytes), "blocks")
@@ -232,7 +239,7 @@ def score_documents(documents: DataFrame, held_out: Column, folder: str, sweeps:
 
     def cut_pairs(row: dict) -> pa.RecordBatch:
         block = Block(row)
-        return sliced(row["block"], block.keys, block.learnt_pairs()[None], buckets, 48)
+        return sliced(row["block"], block.keys, block.learnt_pairs()[None], buckets)
 
     pairs = written(totals(each(blocks.drop("counts"), cut_pairs), PAIRS, 1, lambda keys, sums: np.stack([sums[0], sums[0] == 1, sums[0] == 2])), "pairs")
     discount = discount_of(*summed(pairs)[1:3])
@@ -304,4 +311,5 @@ def score_documents(documents: DataFrame, held_out: Column, folder: str, sweeps:
         replies = replies.unionByName(state)
     done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/guests")
     done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(done, True)  # only the sweeps needed it
+    free_shuffles()
     return together(replies, score, SCORES, blocks.drop("counts")).withColumn("train_tokens", F.lit(int(trained)).cast("long"))

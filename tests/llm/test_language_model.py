@@ -28,6 +28,20 @@ def expected_base(rows: list[tuple[int, str | None]]) -> dict[int, tuple]:
     return {i: (held[i], len(tokens_of(text)), sum(t in count for t in tokens_of(text)), total, round(sum(math.log10((count[t] + 0.5) / (total + 0.5 * (len(count) + 1))) for t in tokens_of(text)), 6)) for i, text in rows}
 
 
+def test_packed_numbers_are_small_and_come_back():
+    rng = np.random.default_rng(3)
+    for values in (np.zeros(0, np.int64), np.array([0]), np.array([-1, 5, 1 << 62]), rng.integers(0, 1 << 40, 1000)):
+        assert (lm.unpacked(lm.packed(values)) == values).all()
+    assert len(lm.packed(rng.geometric(0.2, 100_000))) < 60_000  # frequent numbers take less than a byte
+
+
+def test_slices_keep_whole_keys_in_less_room():
+    keys = lm.mixed(np.arange(100_000, dtype=np.uint64))
+    batch = lm.sliced(7, keys, np.ones((1, len(keys)), np.int64), 4)
+    sent = [np.cumsum(lm.unpacked(k).view(np.uint64), dtype=np.uint64) for k in batch.column("keys").to_pylist()]
+    assert (np.concatenate(sent) == np.sort(keys)).all() and batch.nbytes < 7 * len(keys)
+
+
 def test_counts_and_base_scores(spark):
     rng = np.random.default_rng(1)
     texts = [" ".join(rng.choice(["Red", "red", "Ärm", "a.b", "blue\n", "\x1cx", "green"], rng.integers(0, 30))) for _ in range(60)]
