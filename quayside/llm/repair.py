@@ -8,6 +8,7 @@ every symbol expands to, any range of a document can be decoded without its begi
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -15,7 +16,7 @@ ROUNDS = 5
 RULES_PER_ROUND = 2048
 LEAST_COUNT = 12
 SLOT_BITS = 18
-_SPREAD, _SLOT_SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(64 - SLOT_BITS)
+_SPREAD = 0x9E3779B97F4A7C15
 
 
 @dataclass
@@ -26,6 +27,7 @@ class Grammar:
     rules: np.ndarray
     lengths: np.ndarray
 
+    @cached_property
     def expansions(self) -> tuple[np.ndarray, np.ndarray]:
         """Start of each rule's ids in one flat array, and that array."""
         starts = np.zeros(len(self.rules) + 1, np.int64)
@@ -52,7 +54,7 @@ class Grammar:
 
     def decode(self, symbols: np.ndarray) -> np.ndarray:
         """The ids behind a run of symbols."""
-        starts, flat = self.expansions()
+        starts, flat = self.expansions
         table = np.concatenate([np.arange(self.first, dtype=np.uint32), flat])
         places = symbols.astype(np.int64)
         nested = places >= self.first
@@ -69,7 +71,9 @@ def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[np.nda
     end, so every document starts at a symbol of its own. Each round replaces the most
     frequent pairs together; where two of them overlap, the left one is taken.
     """
-    width = np.uint16 if vocabulary <= 60_000 else np.uint32
+    width, pair = (np.uint16, np.uint32) if vocabulary <= 60_000 else (np.uint32, np.uint64)
+    bits = np.iinfo(pair).bits
+    half, slot_shift, spread = pair(bits // 2), pair(bits - SLOT_BITS), pair(_SPREAD >> 64 - bits | 1)
     most = min(int(np.iinfo(width).max), vocabulary + ROUNDS * RULES_PER_ROUND) - vocabulary
     symbols = ids.astype(width)
     last = np.zeros(len(symbols), bool)
@@ -79,29 +83,33 @@ def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[np.nda
     for _ in range(ROUNDS):
         if len(symbols) < 2 or made >= most:
             break
-        codes = symbols[:-1].astype(np.uint64) << 32 | symbols[1:]
-        slots = (codes * _SPREAD >> _SLOT_SHIFT).astype(np.int64)
-        holder = np.zeros(1 << SLOT_BITS, np.uint64)
-        holder[slots[~last[:-1]]] = codes[~last[:-1]]
-        own = (holder[slots] == codes) & ~last[:-1]  # a pair whose slot another pair holds waits for a later round
-        counts = np.bincount(slots[own], minlength=1 << SLOT_BITS)
+        codes = symbols[:-1].astype(pair) << half | symbols[1:]
+        slots = (codes * spread >> slot_shift).astype(np.intp)
+        slots[last[:-1]] = 1 << SLOT_BITS  # pairs across documents share a slot of their own, which is never chosen
+        holder = np.zeros((1 << SLOT_BITS) + 1, pair)
+        holder[slots] = codes
+        own = np.flatnonzero(holder[slots] == codes)  # a pair whose slot another pair holds waits for a later round
+        own_slots = slots[own]
+        counts = np.bincount(own_slots, minlength=len(holder))[:-1]
         frequent = np.flatnonzero(counts >= LEAST_COUNT)
         if not len(frequent):
             break
         chosen = frequent[np.argsort(-counts[frequent], kind="stable")[: min(RULES_PER_ROUND, most - made)]]
-        rule = np.full(1 << SLOT_BITS, -1, np.int32)
+        rule = np.full(len(holder), -1, np.int32)
         rule[chosen] = np.arange(len(chosen))
-        rank = rule[slots]
-        hit = np.flatnonzero(own & (rank >= 0))
+        rank = rule[own_slots]
+        replaced = np.flatnonzero(rank >= 0)
+        hit, rank = own[replaced], rank[replaced]
         fresh = np.concatenate([[True], np.diff(hit) != 1])
         run_start = np.maximum.accumulate(np.where(fresh, np.arange(len(hit)), 0))
-        hit = hit[(np.arange(len(hit)) - run_start) % 2 == 0]
-        symbols[hit] = (vocabulary + made + rank[hit]).astype(width)
+        left = (np.arange(len(hit)) - run_start) % 2 == 0
+        hit, rank = hit[left], rank[left]
+        symbols[hit] = (vocabulary + made + rank).astype(width)
         last[hit] = last[hit + 1]
         keep = np.ones(len(symbols), bool)
         keep[hit + 1] = False
         symbols, last = symbols[keep], last[keep]
-        rules.append(np.stack([holder[chosen] >> np.uint64(32), holder[chosen] & np.uint64(0xFFFFFFFF)], 1).astype(width))
+        rules.append(np.stack([holder[chosen] >> half, holder[chosen] & pair(np.iinfo(width).max)], 1).astype(width))
         made += len(chosen)
     pairs = np.concatenate(rules) if rules else np.zeros((0, 2), width)
     lengths = np.zeros(len(pairs), np.int64)

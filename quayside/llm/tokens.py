@@ -49,14 +49,21 @@ def chunk_starts(data: np.ndarray, text_ends: np.ndarray, inside_words: bool = T
     return np.flatnonzero(cut[:-1])
 
 
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``start .. start + size - 1`` of every run, one run behind the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1])
+
+
 class ChunkTokenizer:
     """Encodes texts with a byte-level vocabulary file of the ``tokenizers`` library.
 
-    ``cache_entries`` bounds the memory of the cache, never the result: a full cache keeps
-    the latest batch and fills again.
+    The cache holds sorted hashes and, for each, where its ids stand in one flat array: about 30
+    bytes a chunk. ``cache_entries``, and 8 ids for each, bound its memory, never the result: a
+    full cache keeps the latest batch and fills again.
     """
 
-    def __init__(self, path: str, cache_entries: int = 400_000) -> None:
+    def __init__(self, path: str, cache_entries: int = 1_500_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -67,7 +74,7 @@ class ChunkTokenizer:
             self.id_bytes[i] = len(token)
         self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.cache_entries = cache_entries
-        self.cache: dict[int, bytes] = {}
+        self.keys, self.offsets, self.sizes, self.ids = (np.zeros(0, kind) for kind in (np.uint64, np.int32, np.int32, np.uint32))
         self.hasher = Hasher()
 
     def encode_column(self, column: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -84,42 +91,49 @@ class ChunkTokenizer:
         starts = chunk_starts(data, text_ends, not any(token in text for token in self.special))
         ends = np.append(starts[1:], len(data))
         distinct, first, place = np.unique(self.hasher.ranges(data, starts, ends), return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.cache]
-        if new:
+        new = np.flatnonzero(~self._known(distinct))
+        if len(new):
             at = first[new]
             alone = ~_SPACE[data[starts[at]]] | np.isin(ends[at], text_ends)
-            self._learn([keys[k] for k in new], text, starts[at], ends[at], alone)
-        found = [self.cache[key] for key in keys]
-        if len(self.cache) > self.cache_entries:
-            self.cache = dict(zip(keys, found))
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            self._learn(distinct[new], text, starts[at], ends[at], alone)
+        found = np.searchsorted(self.keys, distinct)
+        sizes = self.sizes[found].astype(np.int64)
+        used = self.ids[_runs(self.offsets[found], sizes)]
         offsets = np.cumsum(sizes) - sizes
+        if max(len(self.keys), len(self.ids) // 8) > self.cache_entries:
+            self.keys, self.offsets, self.sizes, self.ids = distinct, offsets.astype(np.int32), sizes.astype(np.int32), used
         counts = sizes[place]
-        behind = np.cumsum(counts)
-        take = np.repeat(offsets[place] - (behind - counts), counts) + np.arange(behind[-1])
         last_chunk = np.searchsorted(starts, text_ends, "left")
-        return np.frombuffer(b"".join(found), "<u4")[take], np.append(0, behind)[last_chunk]
+        return used[_runs(offsets[place], counts)], np.append(0, np.cumsum(counts))[last_chunk]
+
+    def _known(self, keys: np.ndarray) -> np.ndarray:
+        """Which of the sorted ``keys`` the cache holds."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] == keys
 
-    def _learn(self, keys: list[int], text: bytes, starts: np.ndarray, ends: np.ndarray, alone: np.ndarray) -> None:
+    def _learn(self, keys: np.ndarray, text: bytes, starts: np.ndarray, ends: np.ndarray, alone: np.ndarray) -> None:
         """Encode new chunks: those without leading white space or at a text's end alone, the others as one running text.
 
         The running text is cut again by the number of bytes that each id stands for.
         """
         chunks = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
-        single = np.flatnonzero(alone).tolist()
-        for k, encoding in zip(single, self.tokenizer.encode_batch_fast([chunks[k].decode() for k in single], add_special_tokens=False)):
-            self.cache[keys[k]] = np.array(encoding.ids, "<u4").tobytes()
-        rest = np.flatnonzero(~alone)
+        single, rest = np.flatnonzero(alone), np.flatnonzero(~alone)
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([chunks[k].decode() for k in single.tolist()], add_special_tokens=False)]
+        sizes, ids = [np.array([len(x) for x in found], np.int64)], [np.array([i for x in found for i in x], np.uint32)]
         for part in np.array_split(rest, len(rest) // 4096 + 1):
             if len(part):
                 joined = b"".join([chunks[k] for k in part.tolist()]).decode()
-                ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-                cuts = np.searchsorted(np.cumsum(self.id_bytes[ids]), np.cumsum(ends[part] - starts[part])) + 1
-                raw, last = ids.tobytes(), 0
-                for k, cut in zip(part.tolist(), (cuts * 4).tolist()):
-                    self.cache[keys[k]] = raw[last:cut]
-                    last = cut
+                ids.append(np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32))
+                cuts = np.searchsorted(np.cumsum(self.id_bytes[ids[-1]]), np.cumsum(ends[part] - starts[part])) + 1
+                sizes.append(np.diff(cuts, prepend=0))
+        lengths = np.concatenate(sizes)
+        offsets, order = len(self.ids) + np.cumsum(lengths) - lengths, np.argsort(np.concatenate([single, rest]))
+        places = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, places, keys)
+        self.offsets = np.insert(self.offsets, places, offsets[order])
+        self.sizes = np.insert(self.sizes, places, lengths[order])
+        self.ids = np.concatenate([self.ids, *ids])
 
     def ids_ending_with(self, characters: str) -> np.ndarray:
         """For each id of the vocabulary, whether its text ends with one of ``characters``."""

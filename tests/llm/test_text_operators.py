@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from quayside.llm import decontamination, licences, near_duplicates, packing, repair, shuffling, token_store, toxicity
-from quayside.llm.tokens import default_tokenizer, tokenizer
+from quayside.llm.tokens import ChunkTokenizer, default_tokenizer, tokenizer
 from quayside.llm.words import text_bytes
 from quayside.session import new_run_folder
 
@@ -57,6 +57,34 @@ def test_grammar_decodes_any_range():
         assert (grammar.decode(symbols[symbol_ends[k - 1] if k else 0 : symbol_ends[k]]) == ids[first:end]).all()
 
 
+@pytest.mark.parametrize("cache_entries", [3, 1000])
+def test_known_chunks_are_encoded_once(cache_entries):
+    """Whatever the cache holds, ids are those of whole texts; the words are made up."""
+    coder, texts, learned = ChunkTokenizer(default_tokenizer(), cache_entries), [" ".join(words_of(30, seed % 4)) + " é。 ü" * (seed % 3) for seed in range(12)], []
+    learn = coder._learn
+    coder._learn = lambda keys, *rest: (learned.extend(keys.tolist()), learn(keys, *rest))
+    for text in texts:
+        [(_, ids, ends)] = coder.encode_column(pa.array([text, None, text]))
+        once = expected_ids(text, 0)[:-1]
+        assert (ids == np.tile(once, 2)).all() and ends.tolist() == [len(once), len(once), 2 * len(once)]
+    assert cache_entries < 1000 or len(learned) == len(set(learned))
+
+
+def test_rules_are_expanded_once():
+    """A shard is decoded in many parts, which must not expand the whole grammar each."""
+    ids = np.tile(np.arange(8), 500).astype(np.uint32)
+    symbols, _, grammar = repair.compress(ids, np.array([len(ids)]), 50_257)
+    expanded = grammar.expansions
+    assert (np.concatenate([grammar.decode(symbols[:9]), grammar.decode(symbols[9:])]) == ids).all()
+    assert grammar.expansions is expanded
+
+
+def test_grammar_of_a_large_vocabulary():
+    ids = np.tile(np.array([70_001, 5, 99_999, 0]), 500).astype(np.uint32)
+    symbols, ends, grammar = repair.compress(ids, np.array([1000, len(ids)]), 100_000)
+    assert len(symbols) < len(ids) / 4 and (grammar.decode(symbols) == ids).all()
+
+
 def test_packing_keeps_every_id_once(spark, odd_rows):
     pieces = packing.pack_documents(odd_rows, default_tokenizer(), length=64).toPandas().sort_values(["sequence_id", "offset"])
     assert pieces.groupby("sequence_id")["length"].sum().max() <= 64
