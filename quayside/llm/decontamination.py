@@ -108,6 +108,13 @@ class Benchmark:
                 out.append((text, item_id, *best))
         return out
 
+    def matches_in(self, column: pa.Array) -> list[tuple[int, int, int, int]]:
+        """The :meth:`matches` of a column of texts, with its rows as text numbers.
+
+        Half a megabyte is searched at a time, since hashes take many times the memory of their text.
+        """
+        return [(rows.start + text, *found) for rows, data, ends in text_bytes(column, 1 << 19) for text, *found in self.matches(data, ends)]
+
 
 def benchmark_blocks(benchmark: DataFrame, error_share: float, least_words: int, block_bytes: int) -> Iterator[Benchmark]:
     """The benchmark in parts of about ``block_bytes`` of text, each small enough to send to every task."""
@@ -132,11 +139,8 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, error_share: float = 0.2
     def matcher(block: Benchmark):
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part, data, ends in text_bytes(batch.column("text")):
-                    found = block.matches(data, ends)
-                    columns = list(zip(*found)) or [[], [], [], []]
-                    keys = batch.column("doc_id").take(pa.array([part.start + text for text in columns[0]], pa.int64()))
-                    yield pa.RecordBatch.from_arrays([keys, *(pa.array(c, pa.int64()) for c in columns[1:])], ["doc_id", "item_id", "start", "distance"])
+                rows, *columns = (pa.array(c, pa.int64()) for c in list(zip(*block.matches_in(batch.column("text")))) or [[], [], [], []])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(rows), *columns], ["doc_id", "item_id", "start", "distance"])
         return match
 
     out = docs.sparkSession.createDataFrame([], MATCH)
@@ -151,8 +155,7 @@ def without_matches(docs: DataFrame, benchmark: DataFrame, error_share: float =
         def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 keep = np.ones(batch.num_rows, bool)
-                for part, data, ends in text_bytes(batch.column("text")):
-                    keep[[part.start + found[0] for found in block.matches(data, ends)]] = False
+                keep[[found[0] for found in block.matches_in(batch.column("text"))]] = False
                 yield batch.filter(pa.array(keep))
         return clean
 

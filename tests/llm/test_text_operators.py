@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -156,6 +157,20 @@ def test_quotes_with_edits_are_found(spark):
     assert decontamination.find_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_search_takes_little_memory():
+    """A few megabytes of made-up texts are searched in small pieces; rows count through all of them."""
+    item = " ".join(words_of(12, 1))
+    block = decontamination.Benchmark([7], [item], 0.2, 8)
+    texts = pa.array([" ".join(words_of(2000, 2))] * 500 + [item, None, f"so {item}"])
+    tracemalloc.start()
+    try:
+        found, peak = block.matches_in(texts), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [(500, 7, 0, 0), (502, 7, 1, 0)]
+    assert peak < 50e6
+
+
 def test_short_and_unspaced_items_are_found():
     items = ["Who wrote Hamlet?", "水的化学式是什么?请写出答案。", "น้ำเดือดที่กี่องศา", "?!", "日本"]
     texts = ["Asked who wrote Hamlet, he left.", "Who wrote the Hamlet?", "问题:水的化学式是什么,请写下答案。好", "ถามว่าน้ำเดือดที่กี่องศาครับ", "", "?!", "在日本x"]
