@@ -3,11 +3,13 @@
 A document's set holds its distinct runs of words. In each of several independent trees,
 documents branch by the smallest hash of their set under the tree's own hash functions, so
 documents that share much of their sets tend to share the path. Small nodes are compared
-exhaustively; large ones branch again. Whatever looks alike is confirmed on the full sets.
+exhaustively. Members of large ones go on along the rarest shingles that they share with others:
+two similar sets always have one of those in common, see :func:`rare_steps`. Whatever looks
+alike is confirmed on the full sets.
 
 Texts with equal sets are one class, compared once. Members of a node are first compared with
-its smallest member. Classes found to be connected need no further comparison with each other,
-so a large group of copies costs one comparison a member and not one a pair.
+one leader. Classes found to be connected need no further comparison with each other, so a
+large group of copies costs one comparison a member and not one a pair.
 """
 
 from __future__ import annotations
@@ -35,10 +37,9 @@ class Settings:
 
     With 12 trees, a pair at a similarity of 0.8 shares fewer than ``least_shared`` first tokens in
     6 of 100,000 cases, and its ``tokens`` agree in fewer than ``least_agreeing`` in 1 of 100,000.
-    A node is compared exhaustively once that takes at most ``node_size`` comparisons a member,
-    and in any case after ``levels`` tokens. Below a large first node, a tree goes on as ``boughs``
-    trees: each keeps a pair at 0.8 together down to the last of 9 levels in 17 % of cases, so 12
-    trees with one bough would miss a fifth of such pairs, and with 4 they miss 2 in 1,000.
+    A node is compared exhaustively if that takes at most ``node_size`` comparisons a member; a
+    larger one branches by shared shingles, which loses no pair. ``levels`` and ``boughs`` set how
+    many :func:`further_tokens` a row has.
     """
 
     shingle_words: int = 5
@@ -47,13 +48,25 @@ class Settings:
     tokens: int = 48
     least_shared: int = 4
     least_agreeing: int = 26
-    node_size: int = 64
+    node_size: int = 8
     levels: int = 9
     boughs: int = 4
 
 
+def packed(hashes: np.ndarray) -> bytes:
+    """The upper 40 bits of sorted hashes, five bytes each."""
+    return (hashes >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers that :func:`packed` has stored."""
+    out = np.zeros((len(data) // 5, 8), np.uint8)
+    out[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return out.view("<u8").ravel()
+
+
 def sketch(documents: DataFrame, settings: Settings) -> DataFrame:
-    """For each row a hash of its content, its set's size, two hashes and minwise tokens, and the set itself as sorted 32-bit hashes."""
+    """For each row a hash of its content, its set's size, two hashes and minwise tokens, and the set itself, see :func:`packed`."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -90,7 +103,7 @@ def sketch(documents: DataFrame, settings: Settings) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array(number + np.arange(len(sets))), *(batch.column(name).slice(part.start, len(sets)) for name in ("doc_id", "content")), pa.array(sizes), pa.array(set_a.view(np.int64)), pa.array(set_b.view(np.int64)),
                     pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * settings.tokens, tokens.view(np.int32).ravel()),
-                    pa.array([np.sort((s >> np.uint64(32)).astype("<u4")).tobytes() for s in sets], pa.binary()),
+                    pa.array([packed(s) for s in sets], pa.binary()),
                 ], ["row", "doc_id", "content", "n_shingles", "set_a", "set_b", "tokens", "shingles"])
                 number += len(sets)
 
@@ -124,7 +137,7 @@ def may_agree(a: str, b: str, settings: Settings) -> Column:
 
 
 def further_tokens(sets: DataFrame, settings: Settings) -> DataFrame:
-    """For each row the minwise tokens by which trees branch below their first: ``levels - 1`` for each bough, all by hash functions of their own."""
+    """For each row more minwise tokens, by which trees can branch below their first: ``levels - 1`` for each bough, all by hash functions of their own."""
     n = settings.trees * settings.boughs * (settings.levels - 1)
 
     @F.pandas_udf("array<int>")
@@ -132,7 +145,7 @@ def further_tokens(sets: DataFrame, settings: Settings) -> DataFrame:
         odd = mixed(np.arange(settings.tokens + 1, settings.tokens + n + 1, dtype=np.uint64)) | np.uint64(1)
 
         def one(data: bytes) -> np.ndarray:
-            hashes, least = np.frombuffer(data, "<u4").astype(np.uint64)[:, None], np.full(n, 0xFFFFFFFF, np.uint64)
+            hashes, least = unpacked(data)[:, None], np.full(n, 0xFFFFFFFF, np.uint64)
             for at in range(0, len(hashes), 1024):
                 np.minimum(least, ((hashes[at : at + 1024] ^ odd >> np.uint64(3)) * odd >> np.uint64(32)).min(0), out=least)
             return least.astype(np.uint32).view(np.int32)
@@ -163,7 +176,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFram
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
         def one(x: bytes, y: bytes) -> bool:
-            a, b = np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")
+            a, b = unpacked(x), unpacked(y)
             both = np.sort(np.concatenate([a, b]), kind="stable")
             common = int((both[1:] == both[:-1]).sum())
             return 100 * common >= least_percent * (len(a) + len(b) - common)
@@ -178,6 +191,62 @@ def close_in_size(a: str, b: str, least_percent: int) -> Column:
     return 100 * F.least(a, b) >= least_percent * F.greatest(a, b)
 
 
+def least_common(size: str, least_percent: int) -> Column:
+    """How many shingles a set of this size must share with any similar one."""
+    return F.ceil(F.col(size) * least_percent / 100).cast("long")
+
+
+def rare_steps(sets: DataFrame, least_percent: int) -> DataFrame:
+    """For each set the shingles of which any similar set has at least one.
+
+    Shingles are ordered by the number of ``sets`` that hold them, those of a single set left out.
+    Similar sets share at least :func:`least_common` shingles, so the first one they share has as
+    many behind it in both. Returns ``row``, ``n_shingles``, ``shared`` (how many of them other
+    sets hold), ``node`` (the shingle) and ``reach``: the most that two sets can share if this is
+    their first shared one. A set with too many shingles of its own has no rows.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                sizes = part.column("n_shingles").to_numpy()
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.repeat(part.column("row").to_numpy(), sizes)), pa.array(np.repeat(sizes, sizes)), pa.array(unpacked(b"".join(part.column("shingles").to_pylist())).view(np.int64)),
+                ], ["row", "n_shingles", "node"])
+
+    held = sets.select("row", "n_shingles", "shingles").mapInArrow(rows, "row long, n_shingles long, node long")
+    several = held.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = held.join(several, "node").groupBy("row", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("n", "node"))).alias("order"))
+    ordered = ordered.withColumn("shared", F.size("order").cast("long")).withColumn("spare", F.col("shared") - least_common("n_shingles", least_percent)).where("spare >= 0")
+    steps = ordered.select("row", "n_shingles", "shared", F.posexplode(F.slice("order", F.lit(1), (F.col("spare") + 1).cast("int"))).alias("place", "step"))
+    return steps.select("row", "n_shingles", "shared", "step.node", (F.col("shared") - F.col("place")).alias("reach"))
+
+
+def enough_in_common(most: Column, a: str, b: str, least_percent: int) -> Column:
+    """Whether sets of the sizes ``a`` and ``b`` can be similar if they share ``most`` shingles."""
+    return (100 + least_percent) * most >= least_percent * (F.col(a) + F.col(b))
+
+
+def apart_on_steps(steps: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of different ``component`` that share one of :func:`rare_steps` and may be similar.
+
+    Whoever is outside the largest component of a node looks for partners there. In nodes with many
+    members it only looks among the sizes that its ``reach`` allows, in classes of 2.5 %: the more
+    shingles a set has to itself, the fewer these are, which keeps the work on large groups small.
+    """
+    parts = steps.groupBy("node", "component").agg(F.count("*").alias("n"))
+    nodes = parts.groupBy("node").agg(F.sum("n").alias("n"), F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("largest")).where("parts > 1")
+    inside = steps.join(nodes.select("node", "n", F.col("largest.component").alias("largest")), "node")
+    size_class = lambda size: F.when(F.col("n") > 64, F.floor(F.log(size) / F.log(F.lit(1.025)))).otherwise(F.lit(0).cast("long"))
+    largest_partner = F.floor(F.least(F.col("reach") * (100 + least_percent) / least_percent - F.col("n_shingles"), F.col("n_shingles") * 100 / least_percent) + 1e-6)
+    left = inside.where("component <> largest").withColumn("least", least_common("n_shingles", least_percent)).withColumn("most", largest_partner).where("most >= least")
+    left = left.select("node", F.explode(F.sequence(size_class(F.col("least")), size_class(F.col("most")))).alias("size_class"), F.col("row").alias("x"), F.col("n_shingles").alias("size_x"), F.col("reach").alias("reach_x"), F.col("component").alias("component_x"))
+    right = inside.select("node", size_class(F.col("n_shingles")).alias("size_class"), "row", "n_shingles", "reach", "component")
+    fit = (F.col("component") != F.col("component_x")) & close_in_size("size_x", "n_shingles", least_percent) & enough_in_common(F.least("reach_x", "reach"), "size_x", "n_shingles", least_percent)
+    return left.join(right, ["node", "size_class"]).where(fit).select(F.least("x", "row").alias("a"), F.greatest("x", "row").alias("b"))
+
+
 def similar_classes(documents: DataFrame, folder: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """The sketches, and the classes of equal sets with their ``component``, both written to ``folder``.
 
@@ -210,10 +279,11 @@ def similar_classes(documents: DataFrame, folder: str, settings: Settings) -> tu
     paths = sketches.select("row", "tokens").join(classes.select("row"), "row")
     firsts = paths.select("row", F.explode(F.array(*first)).alias("node")).select("row", F.xxhash64("node").alias("node"))
     shared = cached(firsts.groupBy("node").agg(F.count("*").alias("n"), F.min("row").alias("leader")).where("n > 1"))
-    grouped = written(firsts.join(shared, "node").select("row", "node", "leader"), "grouped")
-    active = grouped.groupBy("row").count().where(F.col("count") >= settings.least_shared)
+    grouped = written(firsts.join(shared, "node").select("row", "node", "leader", (F.col("n") - 1 > 2 * settings.node_size).alias("large")), "grouped")
+    active = grouped.groupBy("row").agg(F.count("*").alias("n"), F.max("large").alias("large")).where(F.col("n") >= settings.least_shared)
     sets = written(marked(sketches.select("row", "n_shingles", "tokens", "shingles"), written(bitmaps(active), "marks")), "sets")
     tokens = sets.select("row", "n_shingles", "tokens", brief_tokens(settings.tokens).alias("brief"))
+    steps = written(rare_steps(marked(sets, written(bitmaps(active.where("large")), "large")), settings.least_percent), "steps")
 
     def look_alike(pairs: DataFrame) -> DataFrame:
         """Pairs whose minwise tokens agree often enough to be worth the full comparison."""
@@ -221,8 +291,12 @@ def similar_classes(documents: DataFrame, folder: str, settings: Settings) -> tu
         both = pairs.join(side("a"), "a").join(side("b"), "b").where(close_in_size("size_a", "size_b", settings.least_percent))
         return both.withColumn("agreeing", agreeing("tokens_a", "tokens_b")).where(F.col("agreeing") >= settings.least_agreeing)
 
-    # Each class against the smallest class of its nodes; the most similar of them is enough to connect a group.
-    to_leader = grouped.where("row <> leader").select(F.col("row").alias("a"), F.col("leader").alias("b")).distinct()
+    # Each class against one leader of each of its nodes: the smallest, or in large nodes the one with the fewest shingles of its own,
+    # which is most like the others. The most similar leader is enough to connect a group.
+    typical = steps.groupBy("node").agg(F.max(F.struct(F.col("shared") / F.col("n_shingles"), "n_shingles", "row")).alias("leader"))
+    led = steps.join(typical, "node").select("row", "shared", "n_shingles", F.col("leader.row").alias("leader"), F.col("leader.n_shingles").alias("size"))
+    led = led.where((F.col("row") != F.col("leader")) & close_in_size("n_shingles", "size", settings.least_percent) & enough_in_common(F.col("shared"), "n_shingles", "size", settings.least_percent))
+    to_leader = grouped.where("row <> leader and not large").select("row", "leader").unionByName(led.select("row", "leader")).select(F.col("row").alias("a"), F.col("leader").alias("b")).distinct()
     nearest = look_alike(to_leader).groupBy("a").agg(F.max(F.struct("agreeing", "b")).alias("best")).select("a", "best.b")
 
     def connected(placed: DataFrame, links: DataFrame, name: str) -> DataFrame:
@@ -232,49 +306,21 @@ def similar_classes(documents: DataFrame, folder: str, settings: Settings) -> tu
         moved = connected_components(merged, f"{folder}/components-{name}").select(F.col("node").alias("component"), F.col("component").alias("merged"))
         return written(placed.join(moved, "component", "left").withColumn("component", F.coalesce("merged", "component")).drop("merged"), f"placed-{name}")
 
-    # What is not connected yet goes down the trees.
     links = written(confirmed(cached(nearest), sets, settings.least_percent), "leader-links")
-    placed = connected(tokens.withColumn("component", F.col("row")), links, "leaders")
+    placed = connected(tokens.drop("tokens").withColumn("component", F.col("row")), links, "leaders")
+    release()
+
+    # What is not connected yet is compared within small nodes and along the steps of large ones.
+    members = grouped.where("not large").select("row", "node").join(placed, "row")
+    others = members.select("node", F.col("row").alias("x"), F.col("n_shingles").alias("size_x"), F.col("brief").alias("brief_x"), F.col("component").alias("component_x"))
+    differ = (F.col("x") < F.col("row")) & (F.col("component") != F.col("component_x")) & close_in_size("size_x", "n_shingles", settings.least_percent) & may_agree("brief_x", "brief", settings)
+    near = others.join(members, "node").where(differ).select(F.col("x").alias("a"), F.col("row").alias("b"))
+    far = apart_on_steps(written(steps.join(placed.select("row", "component"), "row"), "steps-placed"), settings.least_percent)
+    pairs = cached(look_alike(near.unionByName(far).distinct()).select("a", "b"))
+    links = written(confirmed(pairs, sets, settings.least_percent), "links")
     release()
-    n_classes, waiting = placed.count(), []
-    # The first two levels are worked on alone; few members stay in large nodes below them, so the rest is one step.
-    steps = [r for r in (range(1), range(1, 2), range(2, settings.levels)) if r.start < settings.levels]
-    members = placed.select("row", "n_shingles", "brief", "component", F.explode(F.array(*first)).alias("at")).select("row", "n_shingles", "brief", "component", "at.tree", F.array(F.xxhash64("at")).alias("path"))
-    for levels, below in zip(steps, [*steps[1:], None]):
-        at = written(members, f"members-{levels.start}").select("*", F.posexplode("path").alias("depth", "node")).withColumn("parent", F.get("path", F.col("depth") - 1)).drop("path")
-        parts = at.groupBy("node", "component").agg(F.count("*").alias("n"), F.min("parent").alias("parent"), F.min("depth").alias("depth"))
-        sizes = parts.groupBy("node").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"), F.max(F.struct("n", "component")).alias("largest"), F.min("parent").alias("parent"), F.min("depth").alias("depth"))
-        across = (F.col("n") * F.col("n") - F.col("squares")) / 2  # pairs of members that aren't connected yet
-        small = (across <= settings.node_size * F.col("n")) | (F.col("depth") == settings.levels - 1 - levels.start)
-        nodes = cached(sizes.where("n * n > squares").select("node", "n", "parent", F.col("largest.component").alias("largest"), small.alias("small")))
-        if len(levels) > 1:  # what lies below a small node has been compared there
-            large = nodes.where("not small").select(F.col("node").alias("parent"))
-            nodes = cached(nodes.where("parent is null").unionByName(nodes.join(large, "parent", "left_semi").select(nodes.columns)))
-        inside = written(at.drop("parent").join(nodes.drop("parent"), "node"), f"inside-{levels.start}")
-        # Members of a large node meet in random fours before they branch: enough to connect a dense group.
-        four = F.pmod(F.xxhash64("row", F.col("depth") + levels.start), F.ceil(F.col("n") / 4))
-        compared = inside.select("row", "n_shingles", "brief", "component", "largest", F.when(F.col("small"), F.col("node")).otherwise(F.xxhash64("node", four)).alias("cell"))
-        left = compared.where("component <> largest").select("cell", F.col("row").alias("x"), F.col("n_shingles").alias("size_x"), F.col("brief").alias("brief_x"), F.col("component").alias("component_x"))
-        differ = (F.col("component") != F.col("component_x")) & close_in_size("size_x", "n_shingles", settings.least_percent) & may_agree("brief_x", "brief", settings)
-        pairs = left.join(compared, "cell").where(differ).select(F.least("x", "row").alias("a"), F.greatest("x", "row").alias("b")).distinct()
-        waiting.append(written(confirmed(cached(look_alike(pairs).select("a", "b")), sets, settings.least_percent), f"links-{levels.start}"))
-        release()
-        # Merging components only saves comparisons, so it waits for links enough to be worth the steps it takes.
-        if 10 * sum(links.count() for links in waiting) > n_classes:
-            placed, waiting = connected(placed, reduce(DataFrame.unionAll, waiting), str(levels.start)), []
-        members = inside.where("not small").select("row", "tree", "node")
-        if below is None or not members.take(1):
-            break
-        if levels.start == 0:
-            large = written(bitmaps(members), "large")
-            placed = written(placed.drop("tokens").join(further_tokens(marked(sets.select("row", "shingles"), large), settings), "row", "left"), "placed-further")
-            boughs = F.explode(F.sequence(F.col("tree") * settings.boughs, (F.col("tree") + 1) * settings.boughs - 1))
-            members = members.select("row", boughs.alias("tree"), "node")
-        tokens_below = F.slice("further", F.col("tree") * (settings.levels - 1) + below.start, F.lit(len(below)))
-        path = F.aggregate(tokens_below, F.array("node"), lambda nodes_, token: F.concat(nodes_, F.array(F.xxhash64(F.element_at(nodes_, -1), "tree", token))))
-        members = members.join(placed, "row").select("row", "n_shingles", "brief", "component", "tree", F.slice(path, 2, len(below)).alias("path"))
-    if any(links.take(1) for links in waiting):
-        placed = connected(placed, reduce(DataFrame.unionAll, waiting), "last")
+    if links.take(1):
+        placed = connected(placed, links, "last")
     return sketches, written(classes.join(placed.select("row", "component"), "row", "left").withColumn("component", F.coalesce("component", "row")), "class-components")
 
 

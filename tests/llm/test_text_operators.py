@@ -261,6 +261,23 @@ def test_pairs_in_large_nodes_are_linked(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_large_families_take_few_comparisons(spark, monkeypatch):
+    """Made-up texts that share a template, each with too many words of its own to be like any other, but for one pair."""
+    rng, template, texts, compared = random.Random(10), words_of(300, 11), [], []
+    for member in range(300):
+        words = list(template)
+        for place in rng.sample(range(2, 298, 6), 10):
+            words[place] = f"own{member}"
+        texts.append(" ".join(words))
+    texts.append(texts[7].replace(template[0], "changed"))
+    confirmed = near_duplicates.confirmed
+    monkeypatch.setattr(near_duplicates, "confirmed", lambda pairs, *rest: (compared.append(pairs.count()), confirmed(pairs, *rest))[1])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, new_run_folder(spark, "test-family")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i for i in range(300)} | {300: 7}
+    assert sum(compared) <= 2 * len(texts)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     folder = new_run_folder(spark, "test-empty")
